@@ -31,12 +31,14 @@ def high_water_mark(target: DataFrame | None, ts_col: str):
 def lookback_slice(source: DataFrame, ts: Column, mark, days: float) -> DataFrame:
     """Rows with ``ts >= mark - days``; everything when there is no mark.
 
-    Rows whose time cannot be parsed are dropped from an incremental slice.
+    Rows whose time is missing or cannot be parsed cannot be placed before or
+    after the mark, so every slice re-reads them; the keyed merge makes that
+    harmless, and no record is lost for want of a parsable time.
     """
     if mark is None:
         return source
     since = mark - dt.timedelta(days=days)
-    return source.filter(ts >= F.lit(since).cast("timestamp_ntz"))
+    return source.filter((ts >= F.lit(since).cast("timestamp_ntz")) | ts.isNull())
 
 
 def evolve_schema(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

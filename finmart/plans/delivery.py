@@ -20,6 +20,12 @@ from finmart.functions.dates import minutes_between
 from finmart.functions.text import md5_key, person_name, replace_bare_nan
 from finmart.functions.values import MONEY, money, nan_to_null
 
+def current_orders(landed: DataFrame) -> DataFrame:
+    """Current version of each landed order document."""
+    from finmart.operators.dedup import latest_version
+    return latest_version(landed)
+
+
 ADDRESS_SCHEMA = "struct<lga:string,state:string,streetAddress:string>"
 STAGES = ("accepted", "preparing", "ready", "shipped", "delivered")
 
