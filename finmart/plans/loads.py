@@ -161,8 +161,10 @@ PROCUREMENT_PRODUCTS = LoadSpec(
 
 BANK_COLUMNS = ("id", "account_id", "amount", "fee", "type", "status", "narration", "category", "reference",
                 "initiated_at", "completed_at")
-BANK_ORDER = [F.coalesce(F.col("status") == "successful", F.lit(False)).desc(),
-              F.col("completed_at").desc_nulls_last()]
+def bank_order() -> list[Column]:
+    """A successful version first, then the latest completion."""
+    return [F.coalesce(F.col("status") == "successful", F.lit(False)).desc(),
+            F.col("completed_at").desc_nulls_last()]
 
 
 def bank_batch(landed: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
@@ -174,12 +176,14 @@ def bank_batch(landed: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 BANK_TRANSACTIONS = LoadSpec(
     table="bank_transactions", source_cursor=lambda df: parse_timestamp("initiatedAt"),
     target_cursor="initiated_at", lookback_days=1, prepare=bank_batch,
-    merge=lambda t, b: merge_keep_best(t, b, ["id"], BANK_ORDER), columns=BANK_COLUMNS)
+    merge=lambda t, b: merge_keep_best(t, b, ["id"], bank_order()), columns=BANK_COLUMNS)
 
 
 # Gateway payments ---------------------------------------------------------------------------
 
-GATEWAY_ORDER = [F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc_nulls_last()]
+def gateway_order() -> list[Column]:
+    """The copy from the latest fetch first."""
+    return [F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc_nulls_last()]
 
 
 def gateway_records(pages: DataFrame) -> DataFrame:
@@ -188,13 +192,13 @@ def gateway_records(pages: DataFrame) -> DataFrame:
 
 
 def gateway_batch(records: DataFrame) -> DataFrame:
-    return keep_last(records, ["id"], GATEWAY_ORDER, break_ties=True)
+    return keep_last(records, ["id"], gateway_order(), break_ties=True)
 
 
 GATEWAY_TRANSACTIONS = LoadSpec(
     table="gateway_transactions", source_cursor=lambda df: F.col("created_at"), target_cursor="created_at",
     lookback_days=3, prepare=gateway_batch,
-    merge=lambda t, b: merge_keep_best(t, b, ["id"], GATEWAY_ORDER), columns=tuple(GATEWAY_COLUMNS),
+    merge=lambda t, b: merge_keep_best(t, b, ["id"], gateway_order()), columns=tuple(GATEWAY_COLUMNS),
     explode_records=gateway_records)
 
 SPECS = {s.table: s for s in (DELIVERY_ORDERS, DELIVERY_CUSTOMERS, PROCUREMENT_ORDER_LINES, PROCUREMENT_RECEIPTS,
