@@ -29,8 +29,8 @@ def ratio(num, den) -> Column:
 
 
 def millions(c) -> Column:
-    """An exact decimal sum shown in millions, as double."""
-    return (_c(c).cast("decimal(38,2)") / F.lit(1_000_000)).cast("double")
+    """A decimal sum shown in millions, as double (divided in double so no digits are cut)."""
+    return _c(c).cast("double") / F.lit(1_000_000.0)
 
 
 def round_half_up(c, places: int, dtype: str) -> Column:

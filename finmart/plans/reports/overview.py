@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_label
-from finmart.functions.ratios import pct_change, ratio
+from finmart.functions.ratios import millions, pct_change, ratio
 from finmart.plans.finance import DELIVERY, PROCUREMENT
 from finmart.plans.periods import Period, in_either
 from finmart.plans.reports.cash import burn_and_runway
@@ -48,9 +48,8 @@ def monthly_revenue_vs_expenses(revenue: DataFrame, expenses: DataFrame, p: Peri
     per = rev.unionByName(exp).groupBy("month").agg(total("r").alias("r"), total("e").alias("e"))
     r, e = zero_if_null("r"), zero_if_null("e")
     return per.select("month", month_label("month").alias("label"),
-                      (r / F.lit(1_000_000)).cast("double").alias("revenue_m"),
-                      (e / F.lit(1_000_000)).cast("double").alias("expenses_m"),
-                      ((r - e) / F.lit(1_000_000)).cast("double").alias("net_m"))
+                      millions(r).alias("revenue_m"), millions(e).alias("expenses_m"),
+                      millions(r - e).alias("net_m"))
 
 
 def overview_kpis(profit: DataFrame, expenses: DataFrame, position: DataFrame, ar: DataFrame, p: Period,

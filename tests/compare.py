@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 import duckdb
@@ -26,7 +27,7 @@ def norm(v):
     if isinstance(v, Decimal):
         return Decimal(v).normalize() + 0
     if isinstance(v, float):
-        return round(v, 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -35,7 +36,19 @@ def norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _equal(g, w) -> bool:
+    if len(g) != len(w):
+        return False
+    for a, b in zip(g, w):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif a != b:
+            return False
+    return True
 
 
 def rows_spark(df):
@@ -50,7 +63,7 @@ def assert_same(spark_df, con, sql):
     got, want = rows_spark(spark_df), rows_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"
+        assert _equal(g, w), f"\n got  {g}\n want {w}"
 
 
 def assert_same_keys(spark_df, con, sql, key_width: int = 1):
