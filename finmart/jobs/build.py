@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from finmart.jobs import delivery as dj
 from finmart.jobs import finance as fj
 from finmart.jobs import procurement as pj
-from finmart.jobs.inputs import DEFAULT_AS_OF, Inputs, work_dir
+from finmart.jobs.inputs import DEFAULT_AS_OF, Inputs
 from finmart.operators.normalize import stamp_raw
 from finmart.plans import loads
+from finmart.sources.scratch import run_folder
 from finmart.sources.tables import write_table
 
 RAW_KEYS = {"delivery_orders": "_id", "delivery_customers": "_id", "delivery_branches": "_id",
@@ -28,7 +29,7 @@ def build_marts(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | N
                 as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write every layer under a fresh folder and return one row per written table."""
     loaded_at = loaded_at or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    root = work_dir(spark, "warehouse")
+    root = run_folder(spark, "warehouse")
     t = Inputs(spark, tables_dir)
     written: list[tuple[str, str, str]] = []
 

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,24 +71,3 @@ class Inputs:
     @property
     def gateway_pages(self) -> DataFrame:
         return self.landed.gateway_pages
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a writing job, under the session's checkpoint dir.
-
-    A cluster must name a shared ``spark.checkpoint.dir``. Only a local-mode
-    session without one gets a private temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for writing jobs")
-        base = tempfile.mkdtemp(prefix="finmart-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")

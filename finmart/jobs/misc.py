@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.jobs.inputs import DEFAULT_AS_OF, Inputs, work_dir
+from finmart.jobs.inputs import DEFAULT_AS_OF, Inputs
 from finmart.jobs.loads import DEFAULT_CUT
 from finmart.operators import classify
 from finmart.operators.incremental import backfill_column, incremental_refresh
 from finmart.operators.normalize import fill_timestamps, serialize_nested, stamp_raw
 from finmart.plans import delivery, finance, loads, payments
 from finmart.plans.reports import receivables
+from finmart.sources.scratch import run_folder
 from finmart.sources.tables import VersionedTable, export_csv
 
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -44,7 +45,7 @@ def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_transaction_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the bank table without categories, then backfill the category as a new version."""
-    table = VersionedTable(spark, f"{work_dir(spark, 'backfill')}/bank_transactions")
+    table = VersionedTable(spark, f"{run_folder(spark, 'backfill')}/bank_transactions")
     stored = Inputs(spark, tables_dir).bank.withColumn("category", F.lit(None).cast("string"))
     table.write(stored)
     current = table.read()
@@ -55,7 +56,7 @@ def backfill_transaction_categories(spark: SparkSession, tables_dir: str) -> Dat
 
 def serialize_nested_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed delivery order documents with nested values as JSON text and times as ISO text, written and read back."""
-    path = f"{work_dir(spark, 'serialized')}/delivery_orders"
+    path = f"{run_folder(spark, 'serialized')}/delivery_orders"
     serialize_nested(Inputs(spark, tables_dir).landed.delivery_orders).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -111,7 +112,7 @@ def incremental_refresh_delivery_orders(spark: SparkSession, tables_dir: str,
         return delivery.fact_delivery_orders(current, customers, branches).select(*REFRESHED_COLUMNS)
 
     landed = t.landed.delivery_orders
-    table = VersionedTable(spark, f"{work_dir(spark, 'refresh')}/fact_delivery_orders")
+    table = VersionedTable(spark, f"{run_folder(spark, 'refresh')}/fact_delivery_orders")
     table.write(build(landed.filter(F.col("updatedAt") < F.lit(cut).cast("timestamp_ntz"))))
     stored = table.read()
     table.write(incremental_refresh(stored, landed, build, key="order_id", source_key="_id",
@@ -122,7 +123,7 @@ def incremental_refresh_delivery_orders(spark: SparkSession, tables_dir: str,
 def ar_detail(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every open invoice with its bucket, exported as CSV and read back with its declared types."""
     detail = receivables.ar_detail(finance.fact_ar_aging(Inputs(spark, tables_dir).procurement_orders, as_of))
-    path = f"{work_dir(spark, 'ar_detail')}/ar_detail_csv"
+    path = f"{run_folder(spark, 'ar_detail')}/ar_detail_csv"
     export_csv(detail, path)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in detail.schema.fields)
     return spark.read.schema(schema).option("header", True).csv(path)
