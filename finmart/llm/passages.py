@@ -122,8 +122,8 @@ def repeated_keys(docs: DataFrame, length: int, window: int) -> DataFrame:
             .groupBy("id").agg(F.collect_list("key").alias("found")))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                             whole_text: bool = False) -> DataFrame:
     """``(id, n_words, n_removed, kept_text)`` for every row of ``docs``.
 
     A word goes if it lies in a run of ``window`` consecutive words that also
@@ -131,11 +131,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     so the first document with a passage keeps it. ``kept_text`` has the
     remaining words joined by one space; null texts have none. Rows without an
     id keep all their words and take none from others; rows that repeat an id
-    count as one document. Runs are compared by 64-bit hashes.
+    count as one document. Runs are compared by 64-bit hashes. With ``whole_text``
+    there are two more columns: ``row``, the input row without its text, and ``text``, which is ``kept_text`` where
+    words were removed and the untouched text elsewhere.
     """
     folder = run_folder(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    known = texts.where("id is not null")
+    if whole_text:
+        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+                            F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row"))
+    known = texts.select("id", "text").where("id is not null")
     candidates = known
     for length in levels(window):
         found = keep(repeated_keys(candidates, length, window), f"{folder}/{length}")
@@ -158,12 +163,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
                 stays = np.concatenate(([0], np.cumsum(kept)))[words.first]
                 # A document's kept text ends with its last kept word; the one before it has no space after it.
                 bounds = np.concatenate(([0], ends))[stays].astype(np.int64)
+                removed = words.per_document - np.diff(stays)
+                kept_text = pa.LargeStringArray.from_buffers(last - first, pa.py_buffer(bounds), pa.py_buffer(
+                    text)).cast(pa.string())
+                whole = [pa.compute.if_else(pa.array(removed > 0), kept_text, batch.column("text").slice(
+                    first, last - first).cast(pa.string()))] if whole_text else []
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, last - first), pa.array(words.per_document),
-                     pa.array(words.per_document - np.diff(stays)),
-                     pa.LargeStringArray.from_buffers(last - first, pa.py_buffer(bounds), pa.py_buffer(text))
-                     .cast(pa.string())],
-                    names=["id", "n_words", "n_removed", "kept_text"])
-
-    return (texts.join(found, "id", "left")
-            .mapInArrow(cut, "id long, n_words long, n_removed long, kept_text string"))
+                    [*(batch.column(c).slice(first, last - first) for c in carried), pa.array(words.per_document),
+                     pa.array(removed), kept_text, *whole],
+                    names=schema.fieldNames())
+
+    carried = [c for c in texts.columns if c != "text"]
+    schema = texts.select(*carried).schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    if whole_text:
+        schema = schema.add("text", "string")
+    return texts.join(found, "id", "left").mapInArrow(cut, schema)

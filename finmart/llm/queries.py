@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import fingerprints, passages, sharding, simhash, topk, url_filter
+from finmart.llm import (byte_tokens, fingerprints, language, packing, passages, piece_tokens, sharding, simhash, topk,
+                         toxicity, url_filter)
 
 SHARD_BYTES = 16 << 20
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+TOXIC_FROM = 0.7
+
+
+def fold(parts: int, id_col: str = "doc_id") -> Column:
+    """Part of the table that a row belongs to, for holding some out of training."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,6 +37,24 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = fold(3) == 1
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels.where(~held_out)))
+    return scores.select(F.col("id").alias("doc_id"), (fold(3, "id") == 1).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+                         F.size("passages").alias("n_passages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    model = language.train_language_model(docs.where(fold(4) != 2))
+    found = language.identify_languages(docs, model)
+    return found.select(F.col("id").alias("doc_id"), (fold(4, "id") == 2).alias("held_out"), "lang_pred", "score")
+
+
 def byte_limited_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document, none over 16 MiB of text."""
     return (sharding.assign_shards(table(spark, tables_dir, "documents"), SHARD_BYTES)
@@ -54,3 +81,29 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.filter_urls(table(spark, tables_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Pieces of all documents with their place in sequences of 2048 tokens."""
+    pieces = byte_tokens.tokenize_pieces(docs, tokenizer_file).select(
+        "id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(pieces).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences packed from all documents."""
+    return pack_documents(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded in SentencePiece ids and decoded again, with checksums of both."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = piece_tokens.encode_texts(table(spark, tables_dir, "documents"), model)
+    return piece_tokens.decode_texts(encoded, model).select(
+        F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Documents are scanned in slices of about this many bytes; a longer document is a slice of its own.
 SLICE_BYTES = 1 << 16
@@ -141,3 +143,59 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         done *= 2
     rest = width - done
     return np.minimum(values[:-rest], values[rest:]) if rest and len(values) > rest else values[:0] if rest else values
+
+
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
+
+
+@dataclass
+class Terms(Words):
+    """Runs of letters in lower case, with the byte position of every character."""
+
+    characters: np.ndarray
+
+    def prefix_ends(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which terms have more than ``length`` characters, and where their first ``length`` end."""
+        first = np.searchsorted(self.characters, self.starts)
+        after = first + length
+        after[after >= len(self.characters)] = len(self.characters) - 1
+        ends = self.characters[after]
+        longer = (ends > self.starts) & (ends < self.ends) & (after == first + length)
+        return longer, ends
+
+
+def find_terms(data: np.ndarray, offsets: np.ndarray) -> Terms:
+    """All runs of letters. A-Z and accented Latin capitals are folded; Latin and general punctuation separates."""
+    data = data.copy()
+    letters = _LETTER[data]
+    data[(data >= 65) & (data < 91)] += 32
+    after_c3 = np.flatnonzero(data[:-1] == 0xC3) + 1
+    data[after_c3[(data[after_c3] < 0x9F) & (data[after_c3] != 0x97)]] += 32
+    signs = np.flatnonzero((data[:-1] == 0xC2) & (data[1:] < 0xC0))
+    letters[signs] = letters[signs + 1] = False
+    marks = np.flatnonzero((data[:-2] == 0xE2) & ((data[1:-1] == 0x80) | (data[1:-1] == 0x81)))
+    letters[marks] = letters[marks + 1] = letters[marks + 2] = False
+    found = find_words(np.where(letters, data, 32).astype(np.uint8), offsets)
+    return Terms(data, found.starts, found.ends, found.first, np.flatnonzero((data & 0xC0) != 0x80))
+
+
+def term_hashes(terms: Words, starts: np.ndarray, ends: np.ndarray, kind: int) -> np.ndarray:
+    """Hashes of byte spans, different for every kind of feature."""
+    return mix(span_hashes(_BYTE_CODES[terms.data], starts, ends) + np.uint64(kind))
+
+
+def find_keys(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Position of every wanted value in sorted ``keys``, -1 where it is missing."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, whole_rows: bool) -> tuple[str, DataFrame]:
+    """Texts, null as empty, beside their ``id`` or beside the whole input ``row`` as a struct; and that column's name."""
+    text = F.coalesce(text_col, F.lit("")).alias("text")
+    if whole_rows:
+        return "row", docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text)
+    return "id", docs.select(F.col(id_col).cast("long").alias("id"), text)
