@@ -37,10 +37,10 @@ def numbered_components(texts: DataFrame, keys: list[str], text_col: str) -> Dat
     ``keys`` name a text, and the rows should be partitioned by some of them already: nothing is shuffled then.
     """
     tokens = F.regexp_extract_all(text_col, F.lit(r"[^\x20\x09-\x0D]{1,16}"), F.lit(0))
-    kmers = (texts.select(*keys, tokens.alias("tokens")).where(F.size("tokens") > 0)
-             .select(*keys, F.posexplode(F.transform(
+    kmers = (texts.select(*keys, tokens.alias("tokens"))
+             .select(*keys, F.posexplode(F.when(F.size("tokens") > 0, F.transform(
                  F.sequence(F.lit(0), F.greatest(F.size("tokens") - KMER, F.lit(0))),
-                 lambda i: F.xxhash64(*[F.get("tokens", i + j) for j in range(KMER)]))).alias("place", "kmer")))
+                 lambda i: F.xxhash64(*[F.get("tokens", i + j) for j in range(KMER)])))).alias("place", "kmer")))
     occurrence = F.row_number().over(Window.partitionBy("kmer", *keys).orderBy("place"))
     rank = F.col("rank")
     first, second = (F.when(F.shiftright("rank", 5).bitwiseAND(1) == half, rank) for half in (0, 1))
@@ -65,8 +65,9 @@ def with_next_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     bound, marked ``extra``, which is the one that follows its last row. So no task sees more than some ranges.
     Rows of one id follow each other in the order of a hash of their text, and rows without an id come last.
     """
-    spark = docs.sparkSession
-    ranges = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # K-mers take some twenty times the room of their text, so these tasks are smaller than most.
+    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 8 * tasks
     shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges))
     bounds, top = docs.select(F.expr(f"percentile_approx({id_col}, array({shares}), {20 * ranges})"),
                               F.max(id_col)).first()
@@ -82,7 +83,8 @@ def with_next_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
              .withColumn("range", F.when(F.col("id").isNull(), 0).otherwise(place))
              .withColumn("follows", follows)
              .select("id", "text", F.posexplode(F.when(F.col("follows").isNull(), F.array("range"))
-                                                .otherwise(F.array("range", "follows"))).alias("extra", "range")))
+                                                .otherwise(F.array("range", "follows"))).alias("extra", "range"))
+             .where("range is not null").repartition(tasks, "range"))
     order = Window.partitionBy("range").orderBy("extra", F.col("id").desc_nulls_last(), F.xxhash64("text"))
     return dealt.select("id", "text", "range", "extra", F.row_number().over(order).alias("row"),
                         F.lead("text").over(order).alias("next_text"))
