@@ -15,7 +15,7 @@ from finmart.operators.normalize import fill_timestamps, serialize_nested, stamp
 from finmart.plans import delivery, finance, loads, payments
 from finmart.plans.reports import receivables
 from finmart.sources.scratch import run_folder
-from finmart.sources.tables import VersionedTable, export_csv
+from finmart.sources.tables import VersionedTable, export_csv, read_csv
 
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_FILL = dt.datetime(2020, 1, 1)
@@ -126,4 +126,4 @@ def ar_detail(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_
     path = f"{run_folder(spark, 'ar_detail')}/ar_detail_csv"
     export_csv(detail, path)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in detail.schema.fields)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return read_csv(spark, path, schema)

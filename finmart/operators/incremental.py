@@ -41,27 +41,50 @@ def lookback_slice(source: DataFrame, ts: Column, mark, days: float) -> DataFram
     return source.filter((ts >= F.lit(since).cast("timestamp_ntz")) | ts.isNull())
 
 
+_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_WHOLE_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 20}
+
+
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The type that holds every value of both, or None if only text does. Nullability is ignored."""
+    if a.simpleString() == b.simpleString():
+        return a
+    if not (isinstance(a, _NUMBERS) and isinstance(b, _NUMBERS)):
+        return None
+    if isinstance(a, T.DecimalType) or isinstance(b, T.DecimalType):
+        if isinstance(a, (T.FloatType, T.DoubleType)) or isinstance(b, (T.FloatType, T.DoubleType)):
+            return None
+        sizes = [(x.precision - x.scale, x.scale) if isinstance(x, T.DecimalType) else (_WHOLE_DIGITS[type(x)], 0)
+                 for x in (a, b)]
+        whole, scale = (max(x) for x in zip(*sizes))
+        return T.DecimalType(whole + scale, scale) if whole + scale <= 38 else None
+    if T.LongType in (type(a), type(b)) and (isinstance(a, (T.FloatType, T.DoubleType))
+                                             or isinstance(b, (T.FloatType, T.DoubleType))):
+        return None  # a double does not hold every long
+    if T.IntegerType in (type(a), type(b)) and T.FloatType in (type(a), type(b)):
+        return T.DoubleType()
+    return max(a, b, key=lambda t: _NUMBERS.index(type(t)))
+
+
 def evolve_schema(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Align a stored table and a new batch.
+    """Align a stored table and a new batch; returns ``(target, batch)``.
 
-    New batch columns are added to the target as NULL text (typed like the
-    batch when the target has no rows of them); a column whose types disagree
-    is widened to text on both sides. Returns ``(target, batch)``.
+    New batch columns are added to the target as NULLs. Where types differ both
+    sides take the wider number, or text if no other type holds all values.
     """
-    t_types = {f.name: f.dataType for f in target.schema.fields}
-    b_types = {f.name: f.dataType for f in batch.schema.fields}
-    for name, bt in b_types.items():
-        if name not in t_types:
-            target = target.withColumn(name, F.lit(None).cast(bt))
-        elif t_types[name] != bt:
-            if isinstance(t_types[name], (T.StructType, T.ArrayType, T.MapType)):
-                target = target.withColumn(name, F.to_json(F.col(f"`{name}`")))
-            else:
-                target = target.withColumn(name, F.col(f"`{name}`").cast("string"))
-            if isinstance(bt, (T.StructType, T.ArrayType, T.MapType)):
-                batch = batch.withColumn(name, F.to_json(F.col(f"`{name}`")))
-            else:
-                batch = batch.withColumn(name, F.col(f"`{name}`").cast("string"))
+    def cast(df: DataFrame, name: str, to: T.DataType | None) -> DataFrame:
+        c, own = F.col(f"`{name}`"), df.schema[name].dataType
+        if to is not None:
+            return df if own.simpleString() == to.simpleString() else df.withColumn(name, c.cast(to))
+        nested = isinstance(own, (T.StructType, T.ArrayType, T.MapType))
+        return df.withColumn(name, F.to_json(c) if nested else c.cast("string"))
+
+    for field in batch.schema.fields:
+        if field.name not in target.columns:
+            target = target.withColumn(field.name, F.lit(None).cast(field.dataType))
+            continue
+        to = common_type(target.schema[field.name].dataType, field.dataType)
+        target, batch = cast(target, field.name, to), cast(batch, field.name, to)
     return target, batch
 
 
@@ -109,11 +132,21 @@ def merge_keep_best(target: DataFrame | None, batch: DataFrame, keys: Sequence[s
     return keep_last(batch, keys, order_by, break_ties=True)
 
 
-def replace_key_groups(target: DataFrame | None, rows: DataFrame, group_keys: Sequence[str]) -> DataFrame:
-    """Replace every stored row of each group present in ``rows`` by the group's new rows."""
+def replace_key_groups(target: DataFrame | None, rows: DataFrame, group_keys: Sequence[str],
+                       version: str | None = None) -> DataFrame:
+    """Replace every stored row of each group present in ``rows`` by the group's new rows.
+
+    With ``version``, a group whose stored rows are newer than the new ones stays as it is.
+    """
     if target is None:
         return rows
     target, rows = evolve_schema(target, rows)
+    if version:
+        stored = target.groupBy(*group_keys).agg(F.max(version).alias("__stored"))
+        newer = rows.groupBy(*group_keys).agg(F.max(version).alias("__new"))
+        outdated = newer.join(stored, _key_match(newer, stored, group_keys)).where("__new < __stored").select(
+            *[newer[k] for k in group_keys])
+        rows = rows.join(outdated, _key_match(rows, outdated, group_keys), "left_anti")
     touched = rows.select(*group_keys).distinct()
     kept = target.join(touched, _key_match(target, touched, group_keys), "left_anti")
     return kept.unionByName(rows, allowMissingColumns=True)

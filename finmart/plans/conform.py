@@ -83,10 +83,3 @@ def delivery_order_money(prefix: str = "") -> list:
         money("serviceCharge").alias(prefix + "service_charge"),
         money("discount").alias(prefix + "discount"),
     ]
-
-
-__all__ = [
-    "current_delivery_orders", "current_delivery_customers", "current_procurement_orders",
-    "unique_rows", "typed_bank_transactions", "dedup_bank_transactions", "bank_transactions",
-    "settled", "procurement_customer_id", "token_to_null",
-]

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from finmart.functions.dates import minutes_between
 from finmart.functions.text import md5_key, person_name, replace_bare_nan
-from finmart.functions.values import MONEY, money, nan_to_null
+from finmart.functions.values import MONEY, TOTAL, money
+
 
 def current_orders(landed: DataFrame) -> DataFrame:
     """Current version of each landed order document."""
@@ -55,37 +56,13 @@ def order_lines(orders: DataFrame, outer: bool = False) -> DataFrame:
         "line_no", F.col("line_no").cast("int"))
 
 
-def dim_delivery_products(orders: DataFrame, recent_days: int = 90) -> DataFrame:
-    """Menu products as seen on current orders, one row per product id.
-
-    Orders embed each product's details, so the dimension is rebuilt from the
-    lines: the latest name, unit, owner and branch and price, the first and
-    last time the product was ordered, and whether it was ordered within
-    ``recent_days`` of the latest order overall.
-    """
-    lines = order_lines(orders).select(
-        F.col("line.product").alias("product_id"),
-        F.col("line.productDetails").alias("d"),
-        money(F.col("line.price")).alias("price"),
-        F.col("createdAt"), F.col("updatedAt"))
-    per_product = (lines.filter(F.col("product_id").isNotNull())
-                   .groupBy("product_id")
-                   .agg(F.max_by(F.col("d.name"), F.col("updatedAt")).alias("name"),
-                        F.max_by(F.col("d.unit"), F.col("updatedAt")).alias("unit"),
-                        F.max_by(F.col("price"), F.when(F.col("price").isNotNull(), F.col("updatedAt")))
-                         .alias("unit_price"),
-                        F.max_by(F.col("d.customer"), F.col("updatedAt")).alias("customer_id"),
-                        F.max_by(F.col("d.branch"), F.col("updatedAt")).alias("branch_id"),
-                        F.max_by(F.col("d.category"), F.col("updatedAt")).alias("category_id"),
-                        F.min("createdAt").alias("created_at"),
-                        F.max("updatedAt").alias("updated_at"),
-                        F.max("createdAt").alias("last_ordered_at")))
-    latest = orders.agg(F.max("createdAt").alias("__latest"))
-    return (per_product.crossJoin(latest)
-            .select("product_id", "name", "unit", "unit_price", "customer_id", "branch_id", "category_id",
-                    (F.col("last_ordered_at") >= F.col("__latest") - F.expr(f"INTERVAL {int(recent_days)} DAYS"))
-                    .alias("active"),
-                    "created_at", "updated_at"))
+def dim_delivery_products(products: DataFrame) -> DataFrame:
+    """Current menu products: price, unit, owner, branch and whether they are offered."""
+    return products.select(
+        F.col("_id").alias("product_id"), "name", "description", money("unitPrice").alias("unit_price"), "unit",
+        F.col("customer").alias("customer_id"), F.col("branch").alias("branch_id"),
+        F.col("inStock").alias("in_stock"), "active",
+        F.col("createdAt").alias("created_at"), F.col("updatedAt").alias("updated_at"))
 
 
 DISCOUNT_SCHEMA = "array<struct<title:string,type:string,value:double>>"
@@ -244,45 +221,21 @@ def order_line_items(orders: DataFrame, users: DataFrame, customers: DataFrame,
                 F.col("line.productDetails.discounts").alias("discounts")))
 
 
-# Orders still moving through fulfilment, whose wallet payment is held.
-IN_PROGRESS = ("pending", "accepted", "preparing", "ready", "shipped")
-
-
-def fact_wallet_balances(orders: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
-    """Wallet-paid order value summed by customer, branch, active flag and creation date.
-
-    The landed feeds carry no wallet ledger, so balances are derived from
-    orders paid by wallet: ``balance`` is all such value except cancelled
-    orders, ``current_balance`` the delivered part and ``temp_balance`` the part
-    held by orders still in progress.
-    """
-    status = F.lower("status")
-    amount = money("totalPrice")
-    wallet = orders.filter(F.lower("paymentMethod") == "wallet")
-    per_pair = wallet.groupBy(F.col("customer").alias("customer_id"), F.col("branch").alias("branch_id")).agg(
-        F.sum(F.when(status != "cancelled", amount)).alias("balance"),
-        F.sum(F.when(status == "delivered", amount)).alias("current_balance"),
-        F.sum(F.when(status.isin(*IN_PROGRESS), amount)).alias("temp_balance"))
-    cust = customers.select(F.col("_id").alias("__cid"), F.col("businessName").alias("customer_name"),
-                            F.col("active"), F.to_date("createdAt").alias("created_date"))
-    br = branches.select(F.col("_id").alias("__bid"), F.col("name").alias("branch_name"))
-    joined = (per_pair.join(cust, F.col("customer_id") == F.col("__cid"), "left")
-              .join(br, F.col("branch_id") == F.col("__bid"), "left"))
-    return (joined.groupBy("customer_name", "branch_name", "customer_id", "branch_id", "active", "created_date")
-            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c)
-                   for c in ("balance", "current_balance", "temp_balance")]))
-
-
-def fact_platform_fee(orders: DataFrame) -> DataFrame:
-    """Daily platform revenue: service charges of delivered orders by creation date.
-
-    The platform earns the service charge on each delivered order; with no
-    revenue ledger landed, the ledger is rebuilt from the orders themselves.
-    """
-    return (orders.filter(F.lower("status") == "delivered")
-            .groupBy(F.to_date("createdAt").alias("fee_date"))
-            .agg(F.sum(money("serviceCharge")).cast("decimal(38,2)").alias("amount"),
-                 F.count(F.lit(1)).alias("orders")))
+def fact_wallet_balances(wallets: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Balances of current wallets summed by customer, branch, active flag and creation date. Missing amounts count as 0."""
+    keys = ["customer_id", "branch_id", "active", "created_date"]
+    sums = (wallets.withColumns({"customer_id": F.col("customer"), "branch_id": F.col("branch"),
+                                 "created_date": F.to_date("createdAt")})
+            .groupBy(*keys).agg(*[F.coalesce(F.sum(money(c)), F.lit(0)).cast(TOTAL).alias(name) for c, name in (
+                ("balance", "balance"), ("currentBalance", "current_balance"), ("tempBalance", "temp_balance"))],
+                F.count("*").alias("wallets")))
+    cust, br = _names(customers, branches)
+    return (sums.join(cust, F.col("customer_id") == F.col("__cid"), "left")
+            .join(br, F.col("branch_id") == F.col("__bid"), "left")
+            .select("customer_name", "branch_name", *keys, "balance", "current_balance", "temp_balance", "wallets"))
 
 
-__all__ = ["nan_to_null"]
+def fact_platform_fee(ledger: DataFrame) -> DataFrame:
+    """Daily sum of the platform's revenue ledger; debits are negative entries."""
+    return ledger.groupBy(F.to_date("createdAt").alias("fee_date")).agg(
+        F.coalesce(F.sum(money("amount")), F.lit(0)).cast(TOTAL).alias("amount"), F.count("*").alias("entries"))

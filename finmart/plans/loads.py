@@ -36,6 +36,9 @@ class LoadSpec:
     merge: Callable[[DataFrame | None, DataFrame], DataFrame]
     columns: tuple[str, ...]                              # published columns, in order
     explode_records: Callable[[DataFrame], DataFrame] | None = None  # pages -> records before slicing
+    keys: tuple[str, ...] = ("id",)   # what the merge matches on
+    month_col: str | None = None      # stored column by whose month the table is kept
+    arrival: str | None = None        # landed and stored column with the fetch time; later arrivals are always read
 
 
 def _newest(updated: str = "updated_at"):
@@ -68,7 +71,8 @@ def typed_delivery_orders(landed: DataFrame) -> DataFrame:
 DELIVERY_ORDERS = LoadSpec(
     table="delivery_orders", source_cursor=lambda df: F.col("updatedAt"), target_cursor="updated_at",
     lookback_days=2, prepare=typed_delivery_orders,
-    merge=lambda t, b: merge_keep_best(t, b, ["id"], _newest()), columns=DELIVERY_ORDER_COLUMNS)
+    merge=lambda t, b: merge_keep_best(t, b, ["id"], _newest()), columns=DELIVERY_ORDER_COLUMNS,
+    month_col="created_at")
 
 
 # Delivery customers -----------------------------------------------------------------------
@@ -89,7 +93,8 @@ def typed_delivery_customers(landed: DataFrame) -> DataFrame:
 DELIVERY_CUSTOMERS = LoadSpec(
     table="delivery_customers", source_cursor=lambda df: F.col("updatedAt"), target_cursor="updated_at",
     lookback_days=2, prepare=typed_delivery_customers,
-    merge=lambda t, b: merge_keep_best(t, b, ["id"], _newest()), columns=DELIVERY_CUSTOMER_COLUMNS)
+    merge=lambda t, b: merge_keep_best(t, b, ["id"], _newest()), columns=DELIVERY_CUSTOMER_COLUMNS,
+    month_col="created_at")
 
 
 # Procurement order lines and receipts -----------------------------------------------------
@@ -101,7 +106,8 @@ def procurement_lines(landed: DataFrame) -> DataFrame:
 PROCUREMENT_ORDER_LINES = LoadSpec(
     table="procurement_order_lines", source_cursor=lambda df: F.col("updatedAt"), target_cursor="updated_at",
     lookback_days=7, prepare=procurement_lines,
-    merge=lambda t, b: replace_key_groups(t, b, ["order_id"]), columns=tuple(PROCUREMENT_LINE_COLUMNS))
+    merge=lambda t, b: replace_key_groups(t, b, ["order_id"], "updated_at"), columns=tuple(PROCUREMENT_LINE_COLUMNS),
+    keys=("order_id",), month_col="created_at")
 
 RECEIPT_COLUMNS = ("order_id", "reference", "customer_id", "business_name", "status", "payment_method",
                    "payment_status", "coupon", "subtotal", "delivery_fee", "service_charge", "total_price",
@@ -125,7 +131,8 @@ def procurement_receipts(landed: DataFrame) -> DataFrame:
 PROCUREMENT_RECEIPTS = LoadSpec(
     table="procurement_receipts", source_cursor=lambda df: F.col("updatedAt"), target_cursor="updated_at",
     lookback_days=7, prepare=procurement_receipts,
-    merge=lambda t, b: merge_keep_best(t, b, ["order_id"], _newest()), columns=RECEIPT_COLUMNS)
+    merge=lambda t, b: merge_keep_best(t, b, ["order_id"], _newest()), columns=RECEIPT_COLUMNS,
+    keys=("order_id",), month_col="created_at")
 
 
 # Procurement status events and products ----------------------------------------------------
@@ -142,7 +149,8 @@ def procurement_timelines(landed: DataFrame) -> DataFrame:
 PROCUREMENT_TIMELINES = LoadSpec(
     table="procurement_timelines", source_cursor=lambda df: F.col("updatedAt"), target_cursor="updated_at",
     lookback_days=7, prepare=procurement_timelines,
-    merge=lambda t, b: merge_keep_best(t, b, ["event_id"], _newest()), columns=TIMELINE_COLUMNS)
+    merge=lambda t, b: merge_keep_best(t, b, ["event_id"], _newest()), columns=TIMELINE_COLUMNS,
+    keys=("event_id",), month_col="created_at")
 
 PRODUCT_COLUMNS = ("product_id", "name", "base_name", "detail", "brand", "category_id", "actual_price",
                    "discount_price", "unit_key", "unit_value", "special_price_count", "image_count")
@@ -154,13 +162,16 @@ def procurement_products(landed: DataFrame) -> DataFrame:
 
 PROCUREMENT_PRODUCTS = LoadSpec(
     table="procurement_products", source_cursor=None, target_cursor=None, lookback_days=0,
-    prepare=procurement_products, merge=lambda t, b: upsert(t, b, ["product_id"]), columns=PRODUCT_COLUMNS)
+    prepare=procurement_products, merge=lambda t, b: upsert(t, b, ["product_id"]), columns=PRODUCT_COLUMNS,
+    keys=("product_id",))
 
 
 # Bank transactions --------------------------------------------------------------------------
 
 BANK_COLUMNS = ("id", "account_id", "amount", "fee", "type", "status", "narration", "category", "reference",
                 "initiated_at", "completed_at")
+
+
 def bank_order() -> list[Column]:
     """A successful version first, then the latest completion."""
     return [F.coalesce(F.col("status") == "successful", F.lit(False)).desc(),
@@ -174,9 +185,13 @@ def bank_batch(landed: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 
 
 BANK_TRANSACTIONS = LoadSpec(
-    table="bank_transactions", source_cursor=lambda df: parse_timestamp("initiatedAt"),
+    table="bank_transactions",
+    # A transaction that settles days later is read again for its completion.
+    source_cursor=lambda df: F.when(parse_timestamp("initiatedAt").isNotNull(), F.greatest(
+        parse_timestamp("initiatedAt"), parse_timestamp("completedAt"))),
     target_cursor="initiated_at", lookback_days=1, prepare=bank_batch,
-    merge=lambda t, b: merge_keep_best(t, b, ["id"], bank_order()), columns=BANK_COLUMNS)
+    merge=lambda t, b: merge_keep_best(t, b, ["id"], bank_order()), columns=BANK_COLUMNS,
+    month_col="initiated_at")
 
 
 # Gateway payments ---------------------------------------------------------------------------
@@ -199,7 +214,8 @@ GATEWAY_TRANSACTIONS = LoadSpec(
     table="gateway_transactions", source_cursor=lambda df: F.col("created_at"), target_cursor="created_at",
     lookback_days=3, prepare=gateway_batch,
     merge=lambda t, b: merge_keep_best(t, b, ["id"], gateway_order()), columns=tuple(GATEWAY_COLUMNS),
-    explode_records=gateway_records)
+    explode_records=gateway_records, arrival="fetched_at",
+    month_col="created_at")
 
 SPECS = {s.table: s for s in (DELIVERY_ORDERS, DELIVERY_CUSTOMERS, PROCUREMENT_ORDER_LINES, PROCUREMENT_RECEIPTS,
                               PROCUREMENT_TIMELINES, PROCUREMENT_PRODUCTS, BANK_TRANSACTIONS, GATEWAY_TRANSACTIONS)}

@@ -69,10 +69,10 @@ def overview_kpis(profit: DataFrame, expenses: DataFrame, position: DataFrame, a
         total(F.when(cur, F.col("gross_profit"))).alias("gross_profit"),
         total(F.when(prev, F.col("gross_profit"))).alias("prev_gross_profit"),
         total(F.when(cur, F.col("cogs"))).alias("cogs"),
-        F.count_distinct(F.when(cur, F.col("service_line")), F.when(cur, F.col("order_id"))).alias("orders"),
-        F.count_distinct(F.when(prev, F.col("service_line")), F.when(prev, F.col("order_id"))).alias("prev_orders"),
-        F.count_distinct(F.when(cur & (F.col("service_line") == DELIVERY), F.col("order_id"))).alias("delivery_orders"),
-        F.count_distinct(F.when(cur & (F.col("service_line") == PROCUREMENT), F.col("order_id")))
+        F.count(F.when(cur, F.col("order_id"))).alias("orders"),
+        F.count(F.when(prev, F.col("order_id"))).alias("prev_orders"),
+        F.count(F.when(cur & (F.col("service_line") == DELIVERY), F.col("order_id"))).alias("delivery_orders"),
+        F.count(F.when(cur & (F.col("service_line") == PROCUREMENT), F.col("order_id")))
          .alias("procurement_orders"))
     e = F.col("expense_date")
     exp = in_either(expenses, "expense_date", p).agg(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import month_label, short_month_label
 from finmart.functions.ratios import millions, pct_change, ratio, share_pct
 from finmart.functions.text import unknown_if_blank
-from finmart.functions.values import TOTAL
 from finmart.plans.finance import DELIVERY, PROCUREMENT, SERVICE_LINES
 from finmart.plans.periods import Period, in_either
 from finmart.plans.reports.common import filter_lines, top_k, total, whole, zero_if_null
@@ -26,8 +25,8 @@ def revenue_period_comparison(profit: DataFrame, p: Period) -> DataFrame:
     agg = in_either(profit, "order_date", p).groupBy("service_line").agg(
         total(F.when(cur, F.col("revenue"))).alias("revenue"),
         total(F.when(prev, F.col("revenue"))).alias("prev_revenue"),
-        F.count_distinct(F.when(cur, F.col("order_id"))).alias("orders"),
-        F.count_distinct(F.when(prev, F.col("order_id"))).alias("prev_orders"),
+        F.count(F.when(cur, F.col("order_id"))).alias("orders"),
+        F.count(F.when(prev, F.col("order_id"))).alias("prev_orders"),
         total(F.when(cur, F.col("gross_profit"))).alias("gross_profit"),
         total(F.when(prev, F.col("gross_profit"))).alias("prev_gross_profit"))
     return agg.select(
@@ -86,7 +85,7 @@ def top_customers_by_profit(profit: DataFrame, p: Period, lines: Sequence[str] |
     rows = filter_lines(in_period(profit, p), lines)
     per = rows.groupBy(unknown_if_blank("customer_name").alias("customer_name"), "service_line").agg(
         total("revenue").alias("revenue"), total("gross_profit").alias("gross_profit"),
-        F.count_distinct("order_id").alias("orders"))
+        F.count("order_id").alias("orders"))
     grand = rows.agg(total("revenue").alias("__all"))
     ranked = top_k(per, n, [F.col("revenue").desc_nulls_last(), F.col("customer_name").asc_nulls_last(),
                             F.col("service_line").asc_nulls_last()])
@@ -110,10 +109,10 @@ def profit_by_line(profit: DataFrame, p: Period, lines: Sequence[str] | None = N
         total(F.when(cur, F.col("revenue"))).alias("revenue"),
         total(F.when(cur, F.col("cogs"))).alias("cogs"),
         total(F.when(cur, F.col("gross_profit"))).alias("gross_profit"),
-        F.count_distinct(F.when(cur, F.col("service_line")), F.when(cur, F.col("order_id"))).alias("orders"),
+        F.count(F.when(cur, F.col("order_id"))).alias("orders"),
         total(F.when(prev, F.col("revenue"))).alias("prev_revenue"),
         total(F.when(prev, F.col("gross_profit"))).alias("prev_gross_profit"),
-        F.count_distinct(F.when(prev, F.col("service_line")), F.when(prev, F.col("order_id"))).alias("prev_orders"))
+        F.count(F.when(prev, F.col("order_id"))).alias("prev_orders"))
     z = {c: zero_if_null(c) for c in ("revenue", "cogs", "gross_profit", "prev_revenue", "prev_gross_profit")}
     margin = F.when(z["revenue"] > 0, F.round(z["gross_profit"] * 100 / z["revenue"], 1))
     return agg.select(
@@ -171,17 +170,17 @@ def _line_kpis(profit: DataFrame, p: Period, line: str, first_name: str, other_n
     rows = in_either(profit.filter(F.col("service_line") == line), "order_date", p)
     cur, prev = p.contains(F.col("order_date")), p.previous().contains(F.col("order_date"))
     first, other = _split(method_is)
-    orders = F.count_distinct(F.when(cur, F.col("order_id")))
+    orders = F.count(F.when(cur, F.col("order_id")))
     agg = rows.agg(
         orders.alias("orders"),
         total(F.when(cur, F.col("revenue"))).alias("revenue"),
         *[total(F.when(cur, F.col(c))).alias(c) for c in extra_sums],
         total(F.when(cur, F.col("gross_profit"))).alias("gross_profit"),
-        F.count_distinct(F.when(cur & first, F.col("order_id"))).alias(f"{first_name}_orders"),
+        F.count(F.when(cur & first, F.col("order_id"))).alias(f"{first_name}_orders"),
         total(F.when(cur & first, F.col("revenue"))).alias(f"{first_name}_revenue"),
-        F.count_distinct(F.when(cur & other, F.col("order_id"))).alias(f"{other_name}_orders"),
+        F.count(F.when(cur & other, F.col("order_id"))).alias(f"{other_name}_orders"),
         total(F.when(cur & other, F.col("revenue"))).alias(f"{other_name}_revenue"),
-        F.count_distinct(F.when(prev, F.col("order_id"))).alias("prev_orders"),
+        F.count(F.when(prev, F.col("order_id"))).alias("prev_orders"),
         total(F.when(prev, F.col("revenue"))).alias("prev_revenue"))
     zero = [c for c in ("revenue", "gross_profit", f"{first_name}_revenue", f"{other_name}_revenue", "prev_revenue",
                         *extra_sums)]
@@ -277,6 +276,3 @@ def procurement_top_customers(revenue: DataFrame, p: Period, n: int = 15) -> Dat
     return ranked.select("rank", "customer_name", "orders", "revenue",
                          ratio("revenue", "orders").alias("order_value"),
                          "credit_revenue", "upfront_revenue")
-
-
-__all__ = ["TOTAL"]

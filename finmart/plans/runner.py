@@ -5,10 +5,34 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finmart.operators.incremental import high_water_mark, lookback_slice
 from finmart.plans.loads import LoadSpec
-from finmart.sources.tables import VersionedTable, append_audit, audit_rows, load_status
+from finmart.sources.scratch import keep, run_folder
+from finmart.sources.tables import VersionedTable, append_audit, audit_rows, load_status, month_part
+
+
+def merge_into(table: VersionedTable, spec: LoadSpec, batch: DataFrame) -> None:
+    """Merge a prepared batch into a stored table, writing only the months that hold one of its keys."""
+    stored = table.read()
+    if stored is None or spec.month_col is None:
+        table.write(spec.merge(stored, batch), spec.month_col)
+        return
+    # The batch is used three times; written once, it is not parsed and deduplicated each time.
+    batch = keep(batch, run_folder(table.spark, f"{spec.table}-batch"))
+    part = month_part(spec.month_col).alias("part")
+    keys = batch.select(*spec.keys).distinct()
+    # Some months at the most reach the driver.
+    months = {r["part"] for r in stored.join(keys, list(spec.keys), "left_semi").select(part)
+              .union(batch.select(part)).distinct().collect()}
+    merged = spec.merge(table.read(months), batch)
+    same_types = all(merged.schema[f.name].dataType.simpleString() == f.dataType.simpleString()
+                     for f in stored.schema.fields if f.name in merged.columns)
+    if same_types:
+        table.write(merged, spec.month_col, months)
+    else:  # a widened column changes every month
+        table.write(spec.merge(stored, batch), spec.month_col)
 
 
 def run_load(spark: SparkSession, spec: LoadSpec, landed: DataFrame, table: VersionedTable, audit_path: str,
@@ -26,16 +50,21 @@ def run_load(spark: SparkSession, spec: LoadSpec, landed: DataFrame, table: Vers
     source = spec.explode_records(landed) if spec.explode_records else landed
     if target is not None and spec.source_cursor is not None:
         mark = high_water_mark(target, spec.target_cursor)
-        source = lookback_slice(source, spec.source_cursor(source), mark, spec.lookback_days)
+        recent = lookback_slice(source, spec.source_cursor(source), mark, spec.lookback_days)
+        if spec.arrival and (fetched_to := high_water_mark(target, spec.arrival)) is not None:
+            # What was fetched since the last run counts however old it is, such as a late change of status.
+            slice_from = F.lit(mark - dt.timedelta(days=spec.lookback_days)).cast("timestamp_ntz")
+            recent = source.filter((F.col(spec.arrival) >= F.lit(fetched_to).cast("timestamp_ntz"))
+                                   | (spec.source_cursor(source) >= slice_from) | spec.source_cursor(source).isNull())
+        source = recent
     error = None
     fetched = 0
     try:
         fetched = source.count()
         if fetched > 0 or target is None:
-            merged = spec.merge(target, spec.prepare(source))
-            table.write(merged)
+            merge_into(table, spec, spec.prepare(source))
     except Exception as exc:
-        error = str(exc)[:1000]
+        error = str(exc)
     append_audit(audit_rows(spark, [(audit_name or spec.table, mode, fetched, load_status(fetched, error), error,
                                      run_at)]), audit_path)
     if error:

@@ -72,6 +72,19 @@ LANDED_SCHEMAS: dict[str, str] = {
         "id string, accountId string, amount string, fee string, type string, status string, "
         "narration string, transactionReference string, initiatedAt string, completedAt string"
     ),
+    "delivery_products": (
+        "_id string, name string, description string, unitPrice double, unit string, quantity bigint, "
+        "inStock boolean, active boolean, customer string, branch string, createdAt timestamp_ntz, "
+        "updatedAt timestamp_ntz"
+    ),
+    "delivery_wallets": (
+        "_id string, reference string, customer string, branch string, balance double, currentBalance double, "
+        "tempBalance double, active boolean, createdAt timestamp_ntz, updatedAt timestamp_ntz"
+    ),
+    "delivery_revenue_ledgers": (
+        "_id string, amount double, description string, revenueAccount string, type string, reference string, "
+        "createdAt timestamp_ntz, updatedAt timestamp_ntz"
+    ),
     "gateway_pages": (
         "fetch_id bigint, endpoint string, page_no bigint, fetched_at timestamp_ntz, body string"
     ),

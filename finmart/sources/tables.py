@@ -1,24 +1,37 @@
 """Versioned Parquet tables, CSV exports and the load audit table.
 
-A stored table is a folder of versions. A write goes to a new version folder and
-is published afterwards by appending one row to the table's commit log, so a
-job never overwrites the files it is reading, and a run that dies before the
-commit leaves the previous version current. Readers take the highest
-committed version.
+A stored table is a folder of versions, each in parts: one per month where the
+table is kept by month. A commit log names the folder of every part of every
+version, so a new version can keep the parts that did not change. It is
+appended to only after the new files are written: a job never overwrites what it
+reads, and a run that dies before the commit leaves the previous version current.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_LOG = "_commits"
 AUDIT_SCHEMA = "table_name string, mode string, rows_fetched bigint, status string, error string, run_at timestamp"
 
 
+LOG_SCHEMA = "version bigint, part string, path string, committed_at timestamp"
+WHOLE = "all"
+PART = "__part"
+
+
+def month_part(month_col: str | None) -> Column:
+    """Name of the part that holds a row."""
+    if month_col is None:
+        return F.lit(WHOLE)
+    return F.coalesce(F.date_format(month_col, "yyyy-MM"), F.lit("none"))
+
+
 class VersionedTable:
     """A Parquet table under ``root`` whose versions are published through a commit log."""
 
@@ -30,42 +43,53 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/{COMMIT_LOG}"
 
-    def _log(self) -> DataFrame | None:
+    def parts(self) -> dict[str, str]:
+        """Folder of every part of the current version; empty before the first commit."""
         try:
-            return self.spark.read.schema("version bigint, path string, committed_at timestamp").parquet(
-                self.log_path)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException as exc:  # no commit yet
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return {}
             raise
+        last = log.agg(F.max("version")).first()[0]
+        return {r["part"]: r["path"] for r in log.where(F.col("version") == last).collect()}
 
     def current_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version").alias("v")).first()["v"]
-
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
+        if not self.parts():
             return None
-        return self.spark.read.parquet(self._version_path(v))
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.root}/v{v:08d}"
-
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Write ``df`` as the next version and publish it; returns the version number."""
-        v = (self.current_version() or 0) + 1
-        path = self._version_path(v)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        commit = self.spark.createDataFrame(
-            [(v, path, dt.datetime.now(dt.timezone.utc))], "version bigint, path string, committed_at timestamp")
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).agg(F.max("version")).first()[0]
+
+    def read(self, only: Collection[str] | None = None) -> DataFrame | None:
+        """The current version, or some of its parts; None where there are none."""
+        paths = [path for part, path in self.parts().items() if only is None or part in only]
+        return self.spark.read.option("mergeSchema", True).parquet(*sorted(paths)) if paths else None
+
+    def write(self, df: DataFrame, month_col: str | None = None, replaced: Collection[str] | None = None) -> int:
+        """Write and publish a version; returns its number.
+
+        With ``month_col`` the rows are kept by month. ``replaced`` names the parts that ``df`` stands for: all
+        others stay as they are.
+        """
+        version = (self.current_version() or 0) + 1
+        path = f"{self.root}/v{version:08d}"
+        kept = {} if replaced is None else {k: v for k, v in self.parts().items() if k not in replaced}
+        if month_col is None:
+            df.write.mode("overwrite").parquet(path)
+            fresh = {WHOLE: path}
+        else:
+            # Rows of a month meet in a few tasks, which write few files.
+            (df.withColumn(PART, month_part(month_col)).hint("rebalance", PART)
+             .write.mode("overwrite").partitionBy(PART).parquet(path))
+            written = self.spark.read.schema(f"{PART} string").parquet(path).select(PART).distinct()
+            fresh = {r[0]: f"{path}/{PART}={r[0]}" for r in written.collect()}
+            if not fresh and not kept:
+                df.limit(0).write.mode("overwrite").parquet(f"{path}/{PART}=none")
+                fresh = {"none": f"{path}/{PART}=none"}
+        now = dt.datetime.now(dt.timezone.utc)
+        commit = self.spark.createDataFrame([(version, part, where, now) for part, where in (kept | fresh).items()],
+                                            LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
-        return v
+        return version
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
@@ -76,9 +100,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
+# Text keeps its outer spaces, quotes and line breaks, and empty text stays apart from NULL.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_csv(report: DataFrame, path: str) -> None:
     """Write a report as CSV with a header and raw, unformatted values."""
-    report.write.mode("overwrite").option("header", True).csv(path)
+    report.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back an exported report with its types."""
+    return spark.read.schema(schema).options(
+        **CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0"}, multiLine=True).csv(path)
 
 
 def audit_rows(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

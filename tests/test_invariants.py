@@ -15,7 +15,7 @@ from finmart.jobs.inputs import Inputs
 from finmart.plans import finance, loads
 from finmart.sources.landed import LANDED_SCHEMAS, read_landed
 from finmart.sources.tables import VersionedTable
-from finmart.streaming.cash_position import cash_position, refresh_daily
+from finmart.streaming.cash_position import DailyCash
 from finmart.streaming.ingest import stream_ingest
 from tests.compare import rows_spark
 
@@ -93,12 +93,12 @@ def test_stream_cash_position_equals_batch(spark, sf001):
     for i, p in enumerate(parts):
         shutil.copy(glob.glob(f"{p}/part-*.parquet")[0], f"{src}/batch{i}.parquet")
     table = VersionedTable(spark, f"{root}/bank")
-    daily = VersionedTable(spark, f"{root}/daily")
+    cash = DailyCash(spark, root)
     stream_ingest(spark, src, LANDED_SCHEMAS["bank_transactions"], loads.BANK_TRANSACTIONS, table, f"{root}/ckpt",
                   f"{root}/audit", max_files_per_trigger=1,
-                  after_merge=lambda c, b, a: refresh_daily(daily, c, b, a), file_glob="*.parquet")
+                  before_merge=cash.note, after_merge=cash.refresh, file_glob="*.parquet")
     want = fj.fact_cash_position(spark, sf001)
-    _same(cash_position(daily), want)
+    _same(cash.position(), want)
     assert sj.stream_cash_position(spark, sf001).count() == want.count()
 
 
