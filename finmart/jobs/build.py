@@ -11,8 +11,9 @@ from finmart.jobs import delivery as dj
 from finmart.jobs import finance as fj
 from finmart.jobs import procurement as pj
 from finmart.jobs.inputs import DEFAULT_AS_OF, Inputs
+from finmart.jobs.marts import Marts, StoredMarts
 from finmart.operators.normalize import stamp_raw
-from finmart.plans import loads
+from finmart.plans import finance, loads
 from finmart.sources.scratch import run_folder
 from finmart.sources.tables import write_table
 
@@ -20,16 +21,17 @@ RAW_KEYS = {"delivery_orders": "_id", "delivery_customers": "_id", "delivery_bra
             "delivery_users": "_id", "menu_categories": "_id", "bank_transactions": "id"}
 RAW_COPIES = ("procurement_orders", "procurement_timelines", "procurement_customers", "procurement_products",
               "procurement_categories", "gateway_pages")
-# Facts partitioned by month on disk, so period reports prune whole folders.
-MONTH_PARTITIONED = {"fact_revenue": "month", "fact_profitability": "month", "fact_cash_flow": "month",
-                     "fact_expenses": "month"}
 
 
 def build_marts(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None,
-                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Write every layer under a fresh folder and return one row per written table."""
+                as_of: dt.date = DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    """Write every layer under ``folder`` (by default a fresh one) and return one row per written table.
+
+    Finance marts are computed from the conformed tables of the same run. Reports read
+    the result through ``StoredMarts(spark, folder)``.
+    """
     loaded_at = loaded_at or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    root = run_folder(spark, "warehouse")
+    root = folder or run_folder(spark, "warehouse")
     t = Inputs(spark, tables_dir)
     written: list[tuple[str, str, str]] = []
 
@@ -53,10 +55,18 @@ def build_marts(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | N
     put("conformed", "gateway_transactions",
         loads.gateway_batch(loads.gateway_records(t.gateway_pages)).select(*loads.GATEWAY_TRANSACTIONS.columns))
 
+    bank = spark.read.parquet(f"{root}/conformed/bank_transactions")
+    put("conformed", "revenue_orders", Marts(spark, tables_dir).revenue(), ("month",))
+    put("conformed", "cash_movements", finance.cash_flow_base(bank), ("month",))
+    stored = StoredMarts(spark, root)
+    put("marts", "fact_revenue", stored.revenue().select(*finance.REVENUE_COLUMNS), ("month",))
+    put("marts", "fact_profitability", stored.profit().select(*finance.PROFIT_COLUMNS), ("month",))
+    put("marts", "fact_cash_flow", stored.cash_flow().select(*finance.CASH_FLOW_COLUMNS), ("month",))
+    put("marts", "fact_cash_position", finance.fact_cash_position(bank))
+    put("marts", "fact_expenses", finance.fact_expenses(bank), ("month",))
+
     marts = {
-        "fact_revenue": fj.fact_revenue, "fact_profitability": fj.fact_profitability,
-        "fact_ar_aging": lambda s, d: fj.fact_ar_aging(s, d, as_of), "fact_cash_flow": fj.fact_cash_flow,
-        "fact_cash_position": fj.fact_cash_position, "fact_expenses": fj.fact_expenses,
+        "fact_ar_aging": lambda s, d: fj.fact_ar_aging(s, d, as_of),
         "dim_customers": fj.dim_customers, "dim_branches": dj.dim_branches,
         "dim_delivery_customers": dj.dim_delivery_customers, "dim_delivery_products": dj.dim_delivery_products,
         "dim_discounts": dj.dim_discounts, "fact_delivery_orders": dj.fact_delivery_orders,
@@ -71,8 +81,7 @@ def build_marts(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | N
         "order_revenue": pj.order_revenue, "product_revenue": pj.product_revenue,
     }
     for name, job in marts.items():
-        part = MONTH_PARTITIONED.get(name)
-        put("marts", name, job(spark, tables_dir), (part,) if part else ())
+        put("marts", name, job(spark, tables_dir))
 
     counts = None
     for layer, name, path in written:

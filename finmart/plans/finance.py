@@ -158,6 +158,20 @@ AR_BUCKETS = (
 )
 
 
+def aged(invoices: DataFrame, as_of: dt.date) -> DataFrame:
+    """Days outstanding and ageing bucket at ``as_of``, from the invoice date."""
+    days = F.datediff(F.lit(as_of), F.col("invoice_date"))
+    bucket = F.when(days < 0, F.lit("Unknown"))
+    order = F.when(days < 0, F.lit(5))
+    for label, n, lo, hi in AR_BUCKETS:
+        bucket = bucket.when(days <= hi, F.lit(label))
+        order = order.when(days <= hi, F.lit(n))
+    return invoices.select(
+        "order_id", "reference", "customer_id", "customer_name", "payment_method", "payment_status", "order_date",
+        "invoice_date", days.cast("int").alias("days_outstanding"), bucket.otherwise(F.lit("90+ days")).alias("bucket"),
+        order.otherwise(F.lit(4)).cast("int").alias("bucket_order"), "outstanding")
+
+
 def fact_ar_aging(procurement_orders: DataFrame, as_of: dt.date) -> DataFrame:
     """Open credit receivables of procurement aged at ``as_of``, one row per invoice.
 
@@ -165,15 +179,7 @@ def fact_ar_aging(procurement_orders: DataFrame, as_of: dt.date) -> DataFrame:
     delivery time. The invoice date is the delivery date; the whole order total
     is outstanding.
     """
-    days = F.datediff(F.lit(as_of), F.to_date("deliveredAt"))
-    bucket = F.when(days < 0, F.lit("Unknown"))
-    order = F.when(days < 0, F.lit(5))
-    for label, n, lo, hi in AR_BUCKETS:
-        bucket = bucket.when(days <= hi, F.lit(label))
-        order = order.when(days <= hi, F.lit(n))
-    bucket = bucket.otherwise(F.lit("90+ days"))
-    order = order.otherwise(F.lit(4))
-    return (
+    invoices = (
         procurement_orders
         .filter((F.lower("paymentMethod") == "credit") & (F.lower("status") == "delivered")
                 & (F.lower(F.coalesce(F.col("paymentStatus"), F.lit(""))) != "paid")
@@ -186,12 +192,10 @@ def fact_ar_aging(procurement_orders: DataFrame, as_of: dt.date) -> DataFrame:
             F.col("paymentStatus").alias("payment_status"),
             F.to_date("createdAt").alias("order_date"),
             F.to_date("deliveredAt").alias("invoice_date"),
-            days.cast("int").alias("days_outstanding"),
-            bucket.alias("bucket"),
-            order.cast("int").alias("bucket_order"),
             money("totalPrice").alias("outstanding"),
         )
     )
+    return aged(invoices, as_of)
 
 
 INFLOW_SOURCE_RULES = (

@@ -61,10 +61,14 @@ def period(start, end) -> Period:
     return Period(d(start), d(end))
 
 
+def in_period(df: DataFrame, date_col: str, p: Period) -> DataFrame:
+    """Rows of the period. The filter on ``month`` lets tables stored by month skip the other months."""
+    return df.filter(p.contains(F.col(date_col)) & Period(p.start.replace(day=1), p.end).contains(F.col("month")))
+
+
 def in_either(df: DataFrame, date_col: str, p: Period) -> DataFrame:
-    """Rows of the period or of its previous period: one range filter the scan can push down."""
-    prev = p.previous()
-    return df.filter(F.col(date_col).between(F.lit(prev.start), F.lit(p.end)))
+    """Rows of the period or of its previous period, as one range."""
+    return in_period(df, date_col, Period(p.previous().start, p.end))
 
 
 def compare_periods(df: DataFrame, date_col: str, measures: dict[str, tuple[str, Column]], p: Period,

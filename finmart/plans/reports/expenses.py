@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_label
 from finmart.functions.ratios import millions, pct_change, share_pct
-from finmart.plans.periods import Period, in_either
+from finmart.plans.periods import Period, in_either, in_period
 from finmart.plans.reports.common import total, whole, zero_if_null
 
 
-def in_period(expenses: DataFrame, p: Period) -> DataFrame:
-    return expenses.filter(p.contains(F.col("expense_date")))
-
-
 def expenses_by_group(expenses: DataFrame, p: Period) -> DataFrame:
     """Amount and count by expense group and fixed/variable type, with subtotals.
 
@@ -24,7 +20,7 @@ def expenses_by_group(expenses: DataFrame, p: Period) -> DataFrame:
     type's subtotal and the grand total in one aggregation; the flags say which
     key a subtotal row rolls up.
     """
-    agg = in_period(expenses, p).cube("expense_group", "expense_type").agg(
+    agg = in_period(expenses, "expense_date", p).cube("expense_group", "expense_type").agg(
         F.grouping("expense_group").alias("g"), F.grouping("expense_type").alias("t"),
         total("amount").alias("amount"), F.count(F.lit(1)).alias("txn_count"))
     return agg.select("expense_group", "expense_type", (F.col("g") == 1).alias("all_groups"),
@@ -33,14 +29,14 @@ def expenses_by_group(expenses: DataFrame, p: Period) -> DataFrame:
 
 def expenses_by_category(expenses: DataFrame, p: Period) -> DataFrame:
     """Amount, count and share (1 place) by category and group in a period."""
-    per = in_period(expenses, p).groupBy("category", "expense_group").agg(
+    per = in_period(expenses, "expense_date", p).groupBy("category", "expense_group").agg(
         total("amount").alias("amount"), F.count(F.lit(1)).alias("txn_count"))
     return per.withColumn("share_pct", F.round(share_pct("amount", F.sum("amount").over(whole())), 1))
 
 
 def monthly_expenses(expenses: DataFrame, p: Period) -> DataFrame:
     """Monthly amount by group and type, and by group alone (``expense_type`` NULL, ``by_type`` false)."""
-    agg = (in_period(expenses, p)
+    agg = (in_period(expenses, "expense_date", p)
            .groupingSets([["month", "expense_group", "expense_type"], ["month", "expense_group"]],
                          "month", "expense_group", "expense_type")
            .agg(F.grouping("expense_type").alias("t"), total("amount").alias("amount"),
@@ -57,7 +53,7 @@ def expense_detail(expenses: DataFrame, p: Period, groups: Sequence[str] = (), t
     The filters apply after the limit, as on the expenses page: narrowing the
     group does not reach further back in time.
     """
-    latest = (in_period(expenses, p)
+    latest = (in_period(expenses, "expense_date", p)
               .orderBy(F.col("expense_date").desc(), F.col("amount").desc_nulls_last(), F.col("txn_id").asc())
               .limit(n))
     if groups:
@@ -79,8 +75,8 @@ def expense_kpis(expenses: DataFrame, revenue: DataFrame, p: Period) -> DataFram
         total(F.when(cur & (F.col("expense_type") == "Variable"), F.col("amount"))).alias("variable"),
         F.count(F.when(cur, F.lit(1))).alias("txn_count"),
         total(F.when(prev, F.col("amount"))).alias("prev_total"))
-    rev = revenue.filter(p.contains(F.col("order_date"))).agg(total("revenue").alias("revenue"))
-    top_group = (in_period(expenses, p).groupBy("expense_group").agg(total("amount").alias("a"))
+    rev = in_period(revenue, "order_date", p).agg(total("revenue").alias("revenue"))
+    top_group = (in_period(expenses, "expense_date", p).groupBy("expense_group").agg(total("amount").alias("a"))
                  .agg(F.max_by("expense_group", F.struct(F.coalesce("a", F.lit(0)), F.col("expense_group")))
                       .alias("largest_group")))
     z = {c: zero_if_null(c) for c in ("total", "fixed", "variable", "prev_total", "revenue")}

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import month_label
 from finmart.functions.ratios import millions, pct_change, ratio
 from finmart.plans.finance import DELIVERY, PROCUREMENT
-from finmart.plans.periods import Period, in_either
+from finmart.plans.periods import Period, in_either, in_period
 from finmart.plans.reports.cash import burn_and_runway
 from finmart.plans.reports.common import total, zero_if_null
 
 
 def _period_sums(expenses: DataFrame, p: Period) -> DataFrame:
-    return expenses.filter(p.contains(F.col("expense_date"))).agg(total("amount").alias("expenses"))
+    return in_period(expenses, "expense_date", p).agg(total("amount").alias("expenses"))
 
 
 def pnl_bridge(profit: DataFrame, expenses: DataFrame, p: Period) -> DataFrame:
@@ -24,7 +24,7 @@ def pnl_bridge(profit: DataFrame, expenses: DataFrame, p: Period) -> DataFrame:
 
     Empty unless revenue is positive.
     """
-    head = profit.filter(p.contains(F.col("order_date"))).agg(
+    head = in_period(profit, "order_date", p).agg(
         total("revenue").alias("revenue"), total("cogs").alias("cogs"), total("gross_profit").alias("gross_profit"))
     both = head.crossJoin(_period_sums(expenses, p)).filter(F.col("revenue") > 0)
     z = {c: zero_if_null(c) for c in ("revenue", "cogs", "gross_profit", "expenses")}
@@ -41,9 +41,9 @@ def monthly_revenue_vs_expenses(revenue: DataFrame, expenses: DataFrame, p: Peri
 
     Both sides are unioned and summed per month, which needs no full outer join.
     """
-    rev = revenue.filter(p.contains(F.col("order_date"))).select(
+    rev = in_period(revenue, "order_date", p).select(
         "month", F.col("revenue").alias("r"), F.lit(None).cast("decimal(18,2)").alias("e"))
-    exp = expenses.filter(p.contains(F.col("expense_date"))).select(
+    exp = in_period(expenses, "expense_date", p).select(
         "month", F.lit(None).cast("decimal(18,2)").alias("r"), F.col("amount").alias("e"))
     per = rev.unionByName(exp).groupBy("month").agg(total("r").alias("r"), total("e").alias("e"))
     r, e = zero_if_null("r"), zero_if_null("e")

@@ -11,14 +11,10 @@ from finmart.functions.dates import month_label, short_month_label
 from finmart.functions.ratios import millions, pct_change, ratio, share_pct
 from finmart.functions.text import unknown_if_blank
 from finmart.plans.finance import DELIVERY, PROCUREMENT, SERVICE_LINES
-from finmart.plans.periods import Period, in_either
+from finmart.plans.periods import Period, in_either, in_period
 from finmart.plans.reports.common import filter_lines, top_k, total, whole, zero_if_null
 
 
-def in_period(df: DataFrame, p: Period, date_col: str = "order_date") -> DataFrame:
-    return df.filter(p.contains(F.col(date_col)))
-
-
 def revenue_period_comparison(profit: DataFrame, p: Period) -> DataFrame:
     """Revenue, orders and gross profit per service line for a period and the one before it."""
     cur, prev = p.contains(F.col("order_date")), p.previous().contains(F.col("order_date"))
@@ -38,7 +34,7 @@ def revenue_period_comparison(profit: DataFrame, p: Period) -> DataFrame:
 
 def monthly_revenue_by_line(revenue: DataFrame, p: Period) -> DataFrame:
     """Revenue per month and line, each line's period total and its share of all lines."""
-    monthly = in_period(revenue, p).groupBy("month", "service_line").agg(total("revenue").alias("revenue"))
+    monthly = in_period(revenue, "order_date", p).groupBy("month", "service_line").agg(total("revenue").alias("revenue"))
     line_total = F.sum("revenue").over(Window.partitionBy("service_line"))
     grand = F.sum("revenue").over(whole())
     return monthly.select(
@@ -49,7 +45,7 @@ def monthly_revenue_by_line(revenue: DataFrame, p: Period) -> DataFrame:
 
 def monthly_revenue_pivot(revenue: DataFrame, p: Period) -> DataFrame:
     """Monthly revenue in millions with one column per service line (0 when absent)."""
-    pivoted = (in_period(revenue, p).groupBy("month").pivot("service_line", list(SERVICE_LINES))
+    pivoted = (in_period(revenue, "order_date", p).groupBy("month").pivot("service_line", list(SERVICE_LINES))
                .agg(total("revenue")))
     return pivoted.select(
         "month", short_month_label("month").alias("label"),
@@ -58,7 +54,7 @@ def monthly_revenue_pivot(revenue: DataFrame, p: Period) -> DataFrame:
 
 def monthly_pnl(profit: DataFrame, p: Period, lines: Sequence[str] | None = None) -> DataFrame:
     """Monthly revenue, gross profit and margin per line, with the plain mean of the margins."""
-    monthly = filter_lines(in_period(profit, p), lines).groupBy("month", "service_line").agg(
+    monthly = filter_lines(in_period(profit, "order_date", p), lines).groupBy("month", "service_line").agg(
         total("revenue").alias("revenue"), total("gross_profit").alias("gross_profit"))
     margin = F.when(F.col("revenue") > 0, F.col("gross_profit").cast("double") * 100.0 / F.col("revenue").cast("double"))
     return (monthly.withColumn("margin_pct", margin)
@@ -72,7 +68,7 @@ def revenue_growth(revenue: DataFrame, p: Period, lines: Sequence[str] | None =
 
     The lag runs over one row per month, so its single-partition window stays small.
     """
-    monthly = filter_lines(in_period(revenue, p), lines).groupBy("month").agg(total("revenue").alias("revenue"))
+    monthly = filter_lines(in_period(revenue, "order_date", p), lines).groupBy("month").agg(total("revenue").alias("revenue"))
     prev = F.lag("revenue").over(Window.orderBy("month"))
     growth = F.when(prev > 0, F.round((F.col("revenue") - prev) * 100 / prev, 1).cast("double")).otherwise(F.lit(0.0))
     return monthly.select("month", month_label("month").alias("label"), millions("revenue").alias("revenue_m"),
@@ -82,7 +78,7 @@ def revenue_growth(revenue: DataFrame, p: Period, lines: Sequence[str] | None =
 def top_customers_by_profit(profit: DataFrame, p: Period, lines: Sequence[str] | None = None,
                             n: int = 20) -> DataFrame:
     """Top customers by revenue per name and line, with profit, margin and share of all revenue."""
-    rows = filter_lines(in_period(profit, p), lines)
+    rows = filter_lines(in_period(profit, "order_date", p), lines)
     per = rows.groupBy(unknown_if_blank("customer_name").alias("customer_name"), "service_line").agg(
         total("revenue").alias("revenue"), total("gross_profit").alias("gross_profit"),
         F.count("order_id").alias("orders"))
@@ -126,7 +122,7 @@ def profit_by_line(profit: DataFrame, p: Period, lines: Sequence[str] | None = N
 
 def monthly_gross_profit(profit: DataFrame, p: Period, line: str = DELIVERY) -> DataFrame:
     """Monthly gross profit in millions for one service line."""
-    return (in_period(profit, p).filter(F.col("service_line") == line).groupBy("month")
+    return (in_period(profit, "order_date", p).filter(F.col("service_line") == line).groupBy("month")
             .agg(total("gross_profit").alias("gp"))
             .select("month", month_label("month").alias("label"), millions("gp").alias("gross_profit_m")))
 
@@ -218,7 +214,7 @@ def procurement_kpis(profit: DataFrame, ar: DataFrame, p: Period) -> DataFrame:
 
 def _line_monthly(revenue: DataFrame, p: Period, line: str, first_name: str, other_name: str, method_is):
     first, other = _split(method_is)
-    rows = in_period(revenue, p).filter(F.col("service_line") == line)
+    rows = in_period(revenue, "order_date", p).filter(F.col("service_line") == line)
     agg = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("orders"), total("revenue").alias("revenue"),
         total(F.when(first, F.col("revenue"))).alias("__first"),
@@ -240,7 +236,7 @@ def procurement_monthly(revenue: DataFrame, p: Period) -> DataFrame:
 
 def delivery_channel_mix(revenue: DataFrame, p: Period) -> DataFrame:
     """Delivery orders and revenue by payment channel."""
-    rows = in_period(revenue, p).filter(F.col("service_line") == DELIVERY)
+    rows = in_period(revenue, "order_date", p).filter(F.col("service_line") == DELIVERY)
     channel = _map_values(F.lower("payment_method"), DELIVERY_CHANNELS, "Other")
     return rows.groupBy(channel.alias("channel")).agg(
         F.count(F.lit(1)).alias("orders"), millions(total("revenue")).alias("revenue_m"))
@@ -248,7 +244,7 @@ def delivery_channel_mix(revenue: DataFrame, p: Period) -> DataFrame:
 
 def procurement_payment_mix(revenue: DataFrame, p: Period) -> DataFrame:
     """Procurement orders and revenue by payment method group."""
-    rows = in_period(revenue, p).filter(F.col("service_line") == PROCUREMENT)
+    rows = in_period(revenue, "order_date", p).filter(F.col("service_line") == PROCUREMENT)
     method = _map_values(F.lower("payment_method"), PROCUREMENT_METHODS, "Transfer")
     return rows.groupBy(method.alias("method")).agg(
         F.count(F.lit(1)).alias("orders"), millions(total("revenue")).alias("revenue_m"))
@@ -256,7 +252,7 @@ def procurement_payment_mix(revenue: DataFrame, p: Period) -> DataFrame:
 
 def delivery_top_customers(revenue: DataFrame, p: Period, n: int = 15) -> DataFrame:
     """The delivery customers with most revenue; blank names group as 'Unknown'."""
-    rows = in_period(revenue, p).filter(F.col("service_line") == DELIVERY)
+    rows = in_period(revenue, "order_date", p).filter(F.col("service_line") == DELIVERY)
     per = rows.groupBy(unknown_if_blank("customer_name").alias("customer_name")).agg(
         F.count(F.lit(1)).alias("orders"), total("revenue").alias("revenue"))
     ranked = top_k(per, n, [F.col("revenue").desc_nulls_last(), F.col("customer_name").asc_nulls_last()])
@@ -267,7 +263,7 @@ def delivery_top_customers(revenue: DataFrame, p: Period, n: int = 15) -> DataFr
 def procurement_top_customers(revenue: DataFrame, p: Period, n: int = 15) -> DataFrame:
     """The procurement customers with most revenue, with credit and upfront revenue."""
     first, other = _split(lambda m: m == "credit")
-    rows = in_period(revenue, p).filter(F.col("service_line") == PROCUREMENT)
+    rows = in_period(revenue, "order_date", p).filter(F.col("service_line") == PROCUREMENT)
     per = rows.groupBy(unknown_if_blank("customer_name").alias("customer_name")).agg(
         F.count(F.lit(1)).alias("orders"), total("revenue").alias("revenue"),
         total(F.when(first, F.col("revenue"))).alias("credit_revenue"),

@@ -93,11 +93,14 @@ class VersionedTable:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write a whole table (a full load or a model rebuild) as Parquet."""
-    writer = df.write.mode(mode)
+    """Write a whole table (a full load or a model rebuild) as Parquet.
+
+    With ``partition_by``, rows of one folder are gathered first, so that not every task writes a file in every folder.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 # Text keeps its outer spaces, quotes and line breaks, and empty text stays apart from NULL.
