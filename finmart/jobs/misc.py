@@ -76,14 +76,14 @@ def stamp_raw_layer(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime
 
 def reconcile_gateway_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    revenue = finance.fact_revenue(t.delivery_orders, t.delivery_customers, t.procurement_orders)
+    revenue = finance.fact_revenue(t.delivery_orders, None, t.procurement_orders)
     gateway = loads.gateway_batch(loads.gateway_records(t.gateway_pages))
     return payments.reconcile_gateway_payments(revenue, gateway)
 
 
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    revenue = finance.fact_revenue(t.delivery_orders, t.delivery_customers, t.procurement_orders)
+    revenue = finance.fact_revenue(t.delivery_orders, None, t.procurement_orders)
     return payments.approx_monthly_active_customers(revenue)
 
 

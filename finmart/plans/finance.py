@@ -42,19 +42,23 @@ def _procurement_cogs():
     return F.round(F.aggregate(F.coalesce(F.col("products"), F.array()), zero, add), 2).cast(MONEY)
 
 
-def revenue_base(delivery_orders: DataFrame, delivery_customers: DataFrame,
+def revenue_base(delivery_orders: DataFrame, delivery_customers: DataFrame | None,
                  procurement_orders: DataFrame) -> DataFrame:
     """Delivered orders of both lines with their cost of goods, one row per order.
 
-    Inputs are current documents (one row per id).
+    Inputs are current documents (one row per id). Without ``delivery_customers`` the names of delivery
+    customers are NULL, which saves a join where no name is needed.
     """
-    customers = delivery_customers.select(
-        F.col("_id").alias("__cust_id"),
-        customer_display_name("businessName", "firstName", "lastName").alias("customer_name"))
+    delivered = delivery_orders.filter(F.lower("status") == "delivered")
+    if delivery_customers is None:
+        delivered = delivered.withColumn("customer_name", F.lit(None).cast("string"))
+    else:
+        delivered = delivered.join(delivery_customers.select(
+            F.col("_id").alias("__cust_id"),
+            customer_display_name("businessName", "firstName", "lastName").alias("customer_name")),
+            F.col("customer") == F.col("__cust_id"), "left")
     delivery = (
-        delivery_orders.filter(F.lower("status") == "delivered")
-        .join(customers, F.col("customer") == F.col("__cust_id"), "left")
-        .select(
+        delivered.select(
             F.lit(DELIVERY).alias("service_line"),
             F.col("_id").alias("order_id"),
             F.col("paystackReference").alias("reference"),
@@ -100,7 +104,7 @@ def revenue_base(delivery_orders: DataFrame, delivery_customers: DataFrame,
         month_start("order_date").alias("month"), year_start("order_date").alias("year"))
 
 
-def fact_revenue(delivery_orders: DataFrame, delivery_customers: DataFrame,
+def fact_revenue(delivery_orders: DataFrame, delivery_customers: DataFrame | None,
                  procurement_orders: DataFrame) -> DataFrame:
     """One revenue row per delivered order across both service lines.
 

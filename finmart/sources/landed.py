@@ -7,6 +7,9 @@ batches and lets Spark prune nested fields it never reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+EXPORT_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _DELIVERY_LINE = (
     "struct<product:string,quantity:bigint,price:double,unit:string,"
@@ -72,6 +75,7 @@ LANDED_SCHEMAS: dict[str, str] = {
         "id string, accountId string, amount string, fee string, type string, status string, "
         "narration string, transactionReference string, initiatedAt string, completedAt string"
     ),
+    "bank_accounts": "id string, name string, currentBalance string",
     "delivery_products": (
         "_id string, name string, description string, unitPrice double, unit string, quantity bigint, "
         "inStock boolean, active boolean, customer string, branch string, createdAt timestamp_ntz, "
@@ -100,6 +104,17 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_document_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a document export in JSON lines as the landed table ``name``.
+
+    Ids are objects with an ``$oid``, times ISO text with microseconds. Fields that the table does not
+    declare are dropped. A line that is no valid document stops the read, so none is lost unnoticed.
+    """
+    schema = LANDED_SCHEMAS[name].replace("_id string", "_id struct<`$oid`:string>", 1)
+    documents = spark.read.schema(schema).options(mode="FAILFAST", timestampNTZFormat=EXPORT_TIMES).json(path)
+    return documents.withColumn("_id", F.col("_id.$oid"))
+
+
 class Landed:
     """Lazy accessor for the landed tables of one folder."""
 

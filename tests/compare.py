@@ -10,7 +10,8 @@ import duckdb
 
 LANDED = ("delivery_orders", "delivery_customers", "delivery_branches", "delivery_users", "menu_categories",
           "procurement_orders", "procurement_timelines", "procurement_customers", "procurement_products",
-          "procurement_categories", "bank_transactions", "gateway_pages")
+          "procurement_categories", "bank_transactions", "gateway_pages", "bank_accounts", "delivery_products",
+          "delivery_revenue_ledgers")
 
 
 def duck(tables_dir: str):
