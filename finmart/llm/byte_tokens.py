@@ -17,8 +17,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CACHED_WORDS = 1_000_000
 
 # White space of Unicode. A single space between other characters always starts a token.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUNS = re.compile(rf"\A[{_SPACE}]|[{_SPACE}]{{2}}|[{_SPACE}]\Z")
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_RUNS = re.compile(rf"\A[{SPACE}]|[{SPACE}]{{2}}|[{SPACE}]\Z")
 
 
 def _byte_letters() -> dict[str, int]:

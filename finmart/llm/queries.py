@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import (byte_tokens, fingerprints, language, packing, passages, piece_tokens, sharding, simhash, topk,
-                         toxicity, url_filter)
+from finmart.llm import (byte_tokens, fingerprints, language, packing, passages, piece_tokens, rank_tokens, sharding, simhash,
+                         topk, toxicity, url_filter, whitening)
 
 SHARD_BYTES = 16 << 20
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -61,11 +61,15 @@ def byte_limited_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
+def finite(embeddings: DataFrame) -> DataFrame:
+    """Rows with a vector whose components are all there and finite."""
+    return embeddings.where(~F.coalesce(F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (
+        F.abs(x) == float("inf"))), F.lit(True)))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by the inner product of their rounded components."""
-    rounded = table(spark, tables_dir, "embeddings").where(
-        ~F.coalesce(F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))),
-                    F.lit(True))).select(
+    rounded = finite(table(spark, tables_dir, "embeddings")).select(
         F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
         .alias("values"))
     best = topk.nearest_vectors(rounded, rounded.where("id % 50 = 0"), 5)
@@ -107,3 +111,20 @@ def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return piece_tokens.decode_texts(encoded, model).select(
         F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def rank_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by a rank file and decoded again, with hashes of both."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    found = rank_tokens.decode_ids(rank_tokens.encode_texts(table(spark, tables_dir, "documents"), ranks), ranks)
+    return found.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading components of all vectors, scaled to unit variance, one row per vector and component."""
+    rounded = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = finite(table(spark, tables_dir, "embeddings")).select(F.col("vec_id").alias("id"), rounded.alias("values"))
+    return whitening.whiten(vectors, 4).select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        "explained", "identity_error")
