@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.jobs.inputs import DEFAULT_AS_OF, Inputs
-from finmart.jobs.loads import DEFAULT_CUT
 from finmart.operators import classify
-from finmart.operators.incremental import backfill_column, incremental_refresh
+from finmart.operators.incremental import backfill_column
 from finmart.operators.normalize import fill_timestamps, serialize_nested, stamp_raw
 from finmart.plans import delivery, finance, loads, payments
 from finmart.plans.reports import receivables
@@ -93,33 +92,6 @@ def fulfilment_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return payments.fulfilment_time_quantiles(timeline)
 
 
-REFRESHED_COLUMNS = ("order_id", "status", "customer_id", "customer_name", "branch_id", "branch_name", "lga",
-                     "state", "sales", "updated_at")
-
-
-def incremental_refresh_delivery_orders(spark: SparkSession, tables_dir: str,
-                                        cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
-    """Build the orders fact from rows landed before ``cut``, then refresh it from the whole feed.
-
-    Only orders with a row at or after the stored high-water mark are rebuilt,
-    and every stored row of those orders is replaced in a new table version.
-    """
-    t = Inputs(spark, tables_dir)
-    customers, branches = t.delivery_customers, t.delivery_branches
-
-    def build(landed_orders: DataFrame) -> DataFrame:
-        current = delivery.current_orders(landed_orders)
-        return delivery.fact_delivery_orders(current, customers, branches).select(*REFRESHED_COLUMNS)
-
-    landed = t.landed.delivery_orders
-    table = VersionedTable(spark, f"{run_folder(spark, 'refresh')}/fact_delivery_orders")
-    table.write(build(landed.filter(F.col("updatedAt") < F.lit(cut).cast("timestamp_ntz"))))
-    stored = table.read()
-    table.write(incremental_refresh(stored, landed, build, key="order_id", source_key="_id",
-                                    source_cursor="updatedAt", target_cursor="updated_at"))
-    return table.read()
-
-
 def ar_detail(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every open invoice with its bucket, exported as CSV and read back with its declared types."""
     detail = receivables.ar_detail(finance.fact_ar_aging(Inputs(spark, tables_dir).procurement_orders, as_of))

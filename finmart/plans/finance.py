@@ -273,6 +273,14 @@ def daily_totals(bank: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("txn_count")))
 
 
+def daily_flow(cash_flow: DataFrame) -> DataFrame:
+    """The same daily totals from rows of the cash-flow mart."""
+    net = F.when(F.col("type") == "credit", F.col("inflow")).when(F.col("type") == "debit", -F.col("outflow")).otherwise(0)
+    return cash_flow.groupBy(F.col("txn_date").alias("position_date")).agg(
+        F.sum("inflow").cast(TOTAL).alias("inflow"), F.sum("outflow").cast(TOTAL).alias("outflow"),
+        F.sum(net).cast(TOTAL).alias("net"), F.count("*").alias("txn_count"))
+
+
 def with_running_net(daily: DataFrame) -> DataFrame:
     """Add the cumulative net from the first day.
 

@@ -49,7 +49,7 @@ def _newest(updated: str = "updated_at"):
 
 DELIVERY_ORDER_COLUMNS = (
     "id", "reference", "paystack_reference", "customer", "branch", "user", "status", "channel", "order_type",
-    "delivery_type", "payment_method", "payment_status", "subtotal", "delivery_fee", "service_charge",
+    "delivery_type", "payment_method", "payment_status", "duration", "subtotal", "delivery_fee", "service_charge",
     "discount", "total_price", "products", "timeline", "address", "created_at", "updated_at",
 )
 
@@ -62,7 +62,7 @@ def typed_delivery_orders(landed: DataFrame) -> DataFrame:
         "customer", "branch", "user", "status", "channel", F.col("orderType").alias("order_type"),
         F.col("deliveryType").alias("delivery_type"), F.col("paymentMethod").alias("payment_method"),
         F.col("paymentStatus").alias("payment_status"),
-        money("subtotal").alias("subtotal"), money("deliveryFee").alias("delivery_fee"),
+        "duration", money("subtotal").alias("subtotal"), money("deliveryFee").alias("delivery_fee"),
         money("serviceCharge").alias("service_charge"), money("discount").alias("discount"),
         money("totalPrice").alias("total_price"), "products", "timeline", "address",
         F.col("createdAt").alias("created_at"), F.col("updatedAt").alias("updated_at"))

@@ -7,32 +7,51 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.operators.incremental import high_water_mark, lookback_slice
+from finmart.operators.dedup import latest_version
+from finmart.operators.incremental import high_water_mark, lookback_slice, upsert
+from finmart.operators.normalize import rename_snake, snake_case
 from finmart.plans.loads import LoadSpec
 from finmart.sources.scratch import keep, run_folder
 from finmart.sources.tables import VersionedTable, append_audit, audit_rows, load_status, month_part
 
 
-def merge_into(table: VersionedTable, spec: LoadSpec, batch: DataFrame) -> None:
-    """Merge a prepared batch into a stored table, writing only the months that hold one of its keys."""
+def merge_into(table: VersionedTable, spec: LoadSpec, batch: DataFrame) -> tuple[set[str], DataFrame]:
+    """Merge a prepared batch into a stored table, writing only the months that hold one of its keys.
+
+    Returns the names of the written parts, and the batch as it was written down.
+    """
     stored = table.read()
+    # The batch is used several times; written once, it is not parsed and deduplicated each time.
+    batch = keep(batch, run_folder(table.spark, f"{spec.table}-batch"))
     if stored is None or spec.month_col is None:
         table.write(spec.merge(stored, batch), spec.month_col)
-        return
-    # The batch is used three times; written once, it is not parsed and deduplicated each time.
-    batch = keep(batch, run_folder(table.spark, f"{spec.table}-batch"))
+        return set(table.parts()), batch
     part = month_part(spec.month_col).alias("part")
     keys = batch.select(*spec.keys).distinct()
     # Some months at the most reach the driver.
     months = {r["part"] for r in stored.join(keys, list(spec.keys), "left_semi").select(part)
               .union(batch.select(part)).distinct().collect()}
-    merged = spec.merge(table.read(months), batch)
+    if not months:
+        return months, batch
+    kept = table.read(months)
+    merged = spec.merge(kept if kept is not None else stored.limit(0), batch)
     same_types = all(merged.schema[f.name].dataType.simpleString() == f.dataType.simpleString()
                      for f in stored.schema.fields if f.name in merged.columns)
     if same_types:
         table.write(merged, spec.month_col, months)
-    else:  # a widened column changes every month
-        table.write(spec.merge(stored, batch), spec.month_col)
+        return months, batch
+    # A widened column changes every month.
+    table.write(spec.merge(stored, batch), spec.month_col)
+    return set(table.parts()), batch
+
+
+def merge_columns_into(table: VersionedTable, landed: DataFrame, key: str, version: str) -> None:
+    """Merge a batch whose columns may differ from the stored ones, and publish a new version.
+
+    New columns are added, missing ones keep their stored values, and a column of another type is widened, to text if
+    no other type holds all values. Otherwise the batch wins, with its nulls too. Names become lower snake case.
+    """
+    table.write(upsert(table.read(), rename_snake(latest_version(landed, key, version)), [snake_case(key)]))
 
 
 def run_load(spark: SparkSession, spec: LoadSpec, landed: DataFrame, table: VersionedTable, audit_path: str,
@@ -47,19 +66,21 @@ def run_load(spark: SparkSession, spec: LoadSpec, landed: DataFrame, table: Vers
     """
     target = table.read()
     mode = "full" if target is None else "incremental"
+    if target is not None and spec.arrival:
+        # What was fetched since the last run counts however old it is, such as a late change of status. Nothing is
+        # fetched before it exists, so pages from before the lookback are not even parsed.
+        fetched_to, mark = high_water_mark(target, spec.arrival), high_water_mark(target, spec.target_cursor)
+        if fetched_to is not None and mark is not None:
+            since = F.lit(min(fetched_to, mark - dt.timedelta(days=spec.lookback_days))).cast("timestamp_ntz")
+            landed = landed.where(F.col(spec.arrival) >= since)
     source = spec.explode_records(landed) if spec.explode_records else landed
-    if target is not None and spec.source_cursor is not None:
-        mark = high_water_mark(target, spec.target_cursor)
-        recent = lookback_slice(source, spec.source_cursor(source), mark, spec.lookback_days)
-        if spec.arrival and (fetched_to := high_water_mark(target, spec.arrival)) is not None:
-            # What was fetched since the last run counts however old it is, such as a late change of status.
-            slice_from = F.lit(mark - dt.timedelta(days=spec.lookback_days)).cast("timestamp_ntz")
-            recent = source.filter((F.col(spec.arrival) >= F.lit(fetched_to).cast("timestamp_ntz"))
-                                   | (spec.source_cursor(source) >= slice_from) | spec.source_cursor(source).isNull())
-        source = recent
-    error = None
-    fetched = 0
+    if target is not None and not spec.arrival and spec.source_cursor is not None:
+        source = lookback_slice(source, spec.source_cursor(source), high_water_mark(target, spec.target_cursor),
+                                spec.lookback_days)
+    error, fetched = None, 0
     try:
+        if spec.explode_records:  # parsed once, for the count and for the merge
+            source = keep(source, run_folder(spark, f"{spec.table}-records"))
         fetched = source.count()
         if fetched > 0 or target is None:
             merge_into(table, spec, spec.prepare(source))

@@ -10,17 +10,17 @@ reads, and a run that dies before the commit leaves the previous version current
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMIT_LOG = "_commits"
 AUDIT_SCHEMA = "table_name string, mode string, rows_fetched bigint, status string, error string, run_at timestamp"
-
-
-LOG_SCHEMA = "version bigint, part string, path string, committed_at timestamp"
+LOG_SCHEMA = "version bigint, parts map<string,string>, row_schema string, committed_at timestamp"
 WHOLE = "all"
 PART = "__part"
 
@@ -33,36 +33,48 @@ def month_part(month_col: str | None) -> Column:
 
 
 class VersionedTable:
-    """A Parquet table under ``root`` whose versions are published through a commit log."""
+    """A Parquet table under ``root`` whose versions are published through a commit log.
+
+    An object reads the log once and then follows its own writes; to see those of others, make a new one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current: Row | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/{COMMIT_LOG}"
 
+    def _last_commit(self) -> Row | None:
+        if self._current is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            except AnalysisException as exc:  # no commit yet
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
+            else:
+                self._current = log.orderBy(F.desc("version")).first()
+        return self._current
+
     def parts(self) -> dict[str, str]:
         """Folder of every part of the current version; empty before the first commit."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException as exc:  # no commit yet
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return {}
-            raise
-        last = log.agg(F.max("version")).first()[0]
-        return {r["part"]: r["path"] for r in log.where(F.col("version") == last).collect()}
+        last = self._last_commit()
+        return dict(last["parts"]) if last else {}
 
     def current_version(self) -> int | None:
-        if not self.parts():
-            return None
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).agg(F.max("version")).first()[0]
+        last = self._last_commit()
+        return last["version"] if last else None
 
     def read(self, only: Collection[str] | None = None) -> DataFrame | None:
         """The current version, or some of its parts; None where there are none."""
         paths = [path for part, path in self.parts().items() if only is None or part in only]
-        return self.spark.read.option("mergeSchema", True).parquet(*sorted(paths)) if paths else None
+        if not paths:
+            return None
+        # Parts of older versions may lack a column, which then reads as null.
+        schema = T.StructType.fromJson(json.loads(self._last_commit()["row_schema"]))
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
 
     def write(self, df: DataFrame, month_col: str | None = None, replaced: Collection[str] | None = None) -> int:
         """Write and publish a version; returns its number.
@@ -80,15 +92,17 @@ class VersionedTable:
             # Rows of a month meet in a few tasks, which write few files.
             (df.withColumn(PART, month_part(month_col)).hint("rebalance", PART)
              .write.mode("overwrite").partitionBy(PART).parquet(path))
-            written = self.spark.read.schema(f"{PART} string").parquet(path).select(PART).distinct()
-            fresh = {r[0]: f"{path}/{PART}={r[0]}" for r in written.collect()}
+            files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+            names = {folder.removeprefix(f"{PART}=") for file in files for folder in file.split("/")
+                     if folder.startswith(f"{PART}=")}
+            fresh = {name: f"{path}/{PART}={name}" for name in names}
             if not fresh and not kept:
                 df.limit(0).write.mode("overwrite").parquet(f"{path}/{PART}=none")
                 fresh = {"none": f"{path}/{PART}=none"}
-        now = dt.datetime.now(dt.timezone.utc)
-        commit = self.spark.createDataFrame([(version, part, where, now) for part, where in (kept | fresh).items()],
-                                            LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        commit = Row(version=version, parts=kept | fresh, row_schema=df.schema.json(),
+                     committed_at=dt.datetime.now(dt.timezone.utc))
+        self.spark.createDataFrame([commit], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._current = commit
         return version
 
 

@@ -43,12 +43,6 @@ def test_gateway_load_one_row_per_id(spark, sf001):
     assert g.count() == g.select("id").distinct().count() > 0
 
 
-def test_refresh_equals_full_fact(spark, sf001):
-    refreshed = mj.incremental_refresh_delivery_orders(spark, sf001)
-    full = dj.fact_delivery_orders(spark, sf001).select(*mj.REFRESHED_COLUMNS[:-1])
-    _same(refreshed.select(*mj.REFRESHED_COLUMNS[:-1]), full)
-
-
 def _split_landed(spark, tables_dir, name, parts):
     folder = tempfile.mkdtemp(prefix=f"landed-{name}-")
     df = read_landed(spark, tables_dir, name)
