@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def _hashable_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if not f.dataType.typeName() == "map"]
+    return [f.name for f in df.schema.fields if f.dataType.typeName() not in ("map", "variant")]
 
 
 def row_fingerprint(df: DataFrame) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_start, year_start
@@ -42,6 +42,16 @@ def _procurement_cogs():
     return F.round(F.aggregate(F.coalesce(F.col("products"), F.array()), zero, add), 2).cast(MONEY)
 
 
+def earns_delivery() -> Column:
+    """Does a delivery order count as revenue?"""
+    return F.lower("status") == "delivered"
+
+
+def earns_procurement() -> Column:
+    """Does a procurement order count as revenue?"""
+    return (F.lower("status") == "delivered") & (F.lower("paymentStatus") == "paid")
+
+
 def revenue_base(delivery_orders: DataFrame, delivery_customers: DataFrame | None,
                  procurement_orders: DataFrame) -> DataFrame:
     """Delivered orders of both lines with their cost of goods, one row per order.
@@ -49,7 +59,7 @@ def revenue_base(delivery_orders: DataFrame, delivery_customers: DataFrame | Non
     Inputs are current documents (one row per id). Without ``delivery_customers`` the names of delivery
     customers are NULL, which saves a join where no name is needed.
     """
-    delivered = delivery_orders.filter(F.lower("status") == "delivered")
+    delivered = delivery_orders.filter(earns_delivery())
     if delivery_customers is None:
         delivered = delivered.withColumn("customer_name", F.lit(None).cast("string"))
     else:
@@ -78,7 +88,7 @@ def revenue_base(delivery_orders: DataFrame, delivery_customers: DataFrame | Non
         )
     )
     procurement = (
-        procurement_orders.filter((F.lower("status") == "delivered") & (F.lower("paymentStatus") == "paid"))
+        procurement_orders.filter(earns_procurement())
         .select(
             F.lit(PROCUREMENT).alias("service_line"),
             F.col("_id").alias("order_id"),

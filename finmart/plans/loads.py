@@ -21,7 +21,7 @@ from finmart.operators.flatten import PROCUREMENT_LINE_COLUMNS, flatten_order_li
 from finmart.operators.incremental import merge_keep_best, replace_key_groups, upsert
 from finmart.operators.normalize import normalize_nulls
 from finmart.plans.conform import dedup_bank_transactions, typed_bank_transactions
-from finmart.sources.pages import GATEWAY_COLUMNS, GATEWAY_RECORD, gateway_transactions, unwrap_pages
+from finmart.sources.pages import GATEWAY_COLUMNS, gateway_transactions, unwrap_pages, with_variant_record
 
 
 @dataclass(frozen=True)
@@ -203,7 +203,7 @@ def gateway_order() -> list[Column]:
 
 def gateway_records(pages: DataFrame) -> DataFrame:
     """Typed gateway records of every page, before deduplication."""
-    return gateway_transactions(unwrap_pages(pages, GATEWAY_RECORD))
+    return gateway_transactions(unwrap_pages(pages, "string"))
 
 
 def gateway_batch(records: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def gateway_batch(records: DataFrame) -> DataFrame:
 
 GATEWAY_TRANSACTIONS = LoadSpec(
     table="gateway_transactions", source_cursor=lambda df: F.col("created_at"), target_cursor="created_at",
-    lookback_days=3, prepare=gateway_batch,
+    lookback_days=3, prepare=lambda records: with_variant_record(gateway_batch(records)),
     merge=lambda t, b: merge_keep_best(t, b, ["id"], gateway_order()), columns=tuple(GATEWAY_COLUMNS),
     explode_records=gateway_records, arrival="fetched_at",
     month_col="created_at")
