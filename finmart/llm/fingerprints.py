@@ -1,7 +1,7 @@
 """Order MinHash fingerprints: alike for texts that a few edits turn into each other.
 
-Built from DataFrame functions alone. The tokens of a text are its words, cut
-after 16 characters where they are longer, and a k-mer is three tokens in a row
+Built from DataFrame functions alone. The tokens of a text are its words, or the
+characters of words that are very long, and a k-mer is three tokens in a row
 (or the whole text, if shorter). Equal k-mers of a text are numbered in order, so
 repeats count. The numbered k-mers are dealt by hash into components of two
 halves each; every half selects its k-mer with the smallest hash, and a component
@@ -18,6 +18,9 @@ KMER = 3
 COMPONENTS = 32
 DIGITS = 4
 NOTHING = "-" * DIGITS
+# A word of up to 16 characters is one token. A longer one, such as a text without spaces, gives its characters one by
+# one, so that an insertion moves only the k-mers around it.
+TOKEN = r"[^\x20\x09-\x0D]{1,16}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -36,7 +39,7 @@ def numbered_components(texts: DataFrame, keys: list[str], text_col: str) -> Dat
 
     ``keys`` name a text, and the rows should be partitioned by some of them already: nothing is shuffled then.
     """
-    tokens = F.regexp_extract_all(text_col, F.lit(r"[^\x20\x09-\x0D]{1,16}"), F.lit(0))
+    tokens = F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0))
     kmers = (texts.select(*keys, tokens.alias("tokens"))
              .select(*keys, F.posexplode(F.when(F.size("tokens") > 0, F.transform(
                  F.sequence(F.lit(0), F.greatest(F.size("tokens") - KMER, F.lit(0))),

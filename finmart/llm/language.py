@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.samples import sample_per_label
@@ -15,7 +15,8 @@ from finmart.llm.wordscan import Terms, find_keys, find_terms, keyed_texts, term
 
 LONGEST_GRAM = 4
 SAMPLE_PER_LANGUAGE = 4000
-MODEL_ROWS = 400_000
+# The most frequent words and n-grams of every language; a small language keeps as many as a large one.
+ROWS_PER_LANGUAGE = 100_000
 # A long text proves no more than this many words do; it keeps scores from all being 0 or 1.
 EVIDENCE_WORDS = 12
 UNKNOWN = "und"
@@ -45,8 +46,8 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Count words and n-grams of up to about ``per_language`` whole documents of each language.
 
-    The model keeps the ``MODEL_ROWS`` most frequent counts, so its size has a bound. Rows without a label
-    are left out.
+    The model keeps the ``ROWS_PER_LANGUAGE`` most frequent counts of each, so its size has a bound. Rows without a
+    label are left out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.col(label_col).alias("label")).where("label is not null")
@@ -73,8 +74,9 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
                      pa.array(key.view(np.int64)), pa.array(n)], names=["label", "size", "key", "n"])
 
     counts = (sample.mapInArrow(count, "label string, size long, key long, n long")
-              .groupBy("label", "size", "key").agg(F.sum("n").alias("n")).where("n > 1")
-              .orderBy(F.desc("n"), "key", "label").limit(MODEL_ROWS).toArrow().to_pandas())
+              .groupBy("label", "size", "key").agg(F.sum("n").alias("n"))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "key")))
+              .where(F.col("rank") <= ROWS_PER_LANGUAGE).drop("rank").toArrow().to_pandas())
     languages = sorted(counts["label"].unique())
     keys, place = np.unique(counts["key"].to_numpy().view(np.uint64), return_inverse=True)
     column = np.searchsorted(np.array(languages, dtype=object), counts["label"].to_numpy()) if languages else place
@@ -111,6 +113,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                        whole_rows: bool = False) -> DataFrame:
     """``(id, lang_pred, score)`` for every row; ``und`` with score 0 where a text is null or has no letter.
 
+    Letters are those of all scripts; digits, signs and emoji are none. Of equally likely languages the first in
+    alphabetical order is taken.
+
     With ``whole_rows`` a column ``row`` holds the input row as a struct in place of its id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -120,8 +120,8 @@ def pack_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
     slots = _slots(plan_sequences(lengths, size))
     before = counts.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n"))
                            .alias("before"))
-    own = F.row_number().over(Window.partitionBy("length", "part").orderBy("id", "piece", *(
-        c for c in pieces.columns if c not in ("id", "piece", "length", "part"))))
+    # Any order does, as all pieces of one length fit the same places.
+    own = F.row_number().over(Window.partitionBy("length", "part").orderBy("id", "piece"))
     ranked = (pieces.withColumn("own", own).join(before, ["length", "part"])
               .withColumn("rank", F.col("before") + F.col("own") - 1).drop("before", "own", "part"))
     shift = 1 << 48

@@ -168,11 +168,14 @@ class PieceTokenizer:
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
-        """Text of encoded ids, without the space that normalising put in front."""
+        """Text of encoded ids, without the space that normalising put in front.
+
+        Where a sequence was cut inside a character, a replacement character stands for the rest of it.
+        """
         ids = np.frombuffer(ids, dtype="<u4")
         sizes = self.text_sizes[ids]
         at = np.arange(sizes.sum()) + np.repeat(self.text_starts[ids] - np.cumsum(sizes) + sizes, sizes)
-        return self.text_bytes[at].tobytes().removeprefix(b" ").decode()
+        return self.text_bytes[at].tobytes().removeprefix(b" ").decode(errors="replace")
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -92,10 +92,10 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Pieces of all documents with their place in sequences of 2048 tokens."""
+def pack_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
+    """Pieces of all documents with their place in sequences of 2048 tokens, and with their token ids on request."""
     pieces = byte_tokens.tokenize_pieces(docs, tokenizer_file).select(
-        "id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+        "id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids)
     return packing.pack_pieces(pieces).withColumnRenamed("id", "doc_id")
 
 

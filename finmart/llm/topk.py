@@ -8,41 +8,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
-# Shares of every list that are read before the bounds are compared again.
-DEPTHS = (0.5, 0.75, 0.9, 1.0)
+# The bounds are compared each time that lists with so much of all weight have been read.
+STOPS = (0.5, 0.75, 0.9, 0.97)
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """(query index, row index, score) of each query's ``k`` best rows, ties to the smaller id, never itself.
 
-    Every dimension is a list of the rows by falling value for queries with a
-    positive weight there, and by rising value for negative ones. After reading
-    a share of each list, a row's score lies between a lower bound (what was
-    not read is worst) and an upper one (it equals the last value read). Reading stops
-    once few rows can still reach a query's k-th best lower bound; those get their final scores.
+    Every dimension is a list of the rows by value. Lists are read in turn, those that weigh most first, and what is
+    read is added to a running score. Head and tail of the lists still unread say how much a row can gain
+    or lose there at the most. Reading stops once few rows can still reach a query's k-th best lower bound; only these
+    get their final scores. The last value is the share of all list entries that was added up.
     """
-    weights = np.hstack((np.maximum(queries, 0), np.minimum(queries, 0)))
-    falling = -np.sort(-rows, axis=0)
     own = query_ids[:, None] == ids
-    for share in DEPTHS:
-        last = max(0, int(np.ceil(share * len(rows))) - 1)
-        down, up = falling[last], falling[len(rows) - 1 - last]
-        upper = weights @ np.hstack((np.maximum(rows, down), np.minimum(rows, up))).T
-        lower = weights @ np.hstack((np.where(rows >= down, rows, falling[-1]),
-                                     np.where(rows <= up, rows, falling[0]))).T
-        lower[own] = upper[own] = -np.inf
-        least = np.partition(lower, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(queries), -np.inf)
-        open_ = (upper >= least[:, None]) & ~own
-        if open_.sum() <= 8 * k * len(queries):
+    head, tail = rows.max(axis=0), rows.min(axis=0)
+    most, least = np.maximum(queries * head, queries * tail), np.minimum(queries * head, queries * tail)
+    weight = (most - least).sum(axis=0)
+    lists = np.argsort(-weight)
+    reached = np.cumsum(weight[lists]) / max(weight.sum(), 1)
+    score, done = np.zeros(own.shape), 0
+    candidates = ~own
+    for stop in STOPS if len(rows) > k else ():
+        until = int(np.searchsorted(reached, stop)) + 1
+        if until >= len(lists):
             break
-    q, r = np.nonzero(open_)
-    score = np.concatenate([np.einsum("ij,ij->i", queries[q[i:i + 65536]], rows[r[i:i + 65536]])
-                            for i in range(0, len(q), 65536)] or [np.zeros(0)])
-    order = np.lexsort((ids[r], -score, q))
-    q, r, score = q[order], r[order], score[order]
+        some, rest = lists[done:until], lists[until:]
+        score += queries[:, some] @ rows[:, some].T
+        done = until
+        gain, loss = most[:, rest].sum(axis=1), least[:, rest].sum(axis=1)
+        # Where unread lists can turn everything round, there is no need to look at single rows.
+        if np.median(gain - loss) > np.ptp(score, axis=1).max():
+            continue
+        reach = np.where(own, -np.inf, score)
+        bound = np.partition(reach, -k, axis=1)[:, -k] + loss
+        candidates = reach + gain[:, None] >= bound[:, None]
+        if candidates.sum() <= 8 * k * len(queries):
+            break
+    rest, total = lists[done:], rows.size * len(queries)
+    q, r = np.nonzero(candidates)
+    if len(q) > own.size // 8:  # too many for one at a time
+        score += queries[:, rest] @ rows[:, rest].T
+        if len(rows) > k:
+            reach = np.where(own, -np.inf, score)
+            q, r = np.nonzero(candidates & (reach >= np.partition(reach, -k, axis=1)[:, [-k]]))
+        final, read = score[q, r], total
+    else:
+        final = score[q, r] + np.einsum("ij,ij->i", queries[:, rest][q], rows[:, rest][r])
+        read = done * own.size + len(q) * len(rest)
+    order = np.lexsort((ids[r], -final, q))
+    q, r, final = q[order], r[order], final[order]
     top = np.arange(len(q)) - np.searchsorted(q, q) < k
-    return q[top], r[top], score[top]
+    return q[top], r[top], final[top], read / max(total, 1)
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -75,7 +92,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
         ids, values = block["id"].to_numpy(), _matrix(block["values"], width)
         if asks.all() or not asks.any():
             return pd.DataFrame({"query_id": ids[:0], "id": ids[:0], "score": ids[:0]})
-        q, r, score = best_in_block(values[asks], ids[asks], values[~asks], ids[~asks], k)
+        q, r, score, _ = best_in_block(values[asks], ids[asks], values[~asks], ids[~asks], k)
         return pd.DataFrame({"query_id": ids[asks][q], "id": ids[~asks][r], "score": score.astype("int64")})
 
     found = sides[0].union(sides[1]).groupBy("cell").applyInPandas(search, "query_id long, id long, score long")

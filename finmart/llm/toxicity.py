@@ -16,29 +16,29 @@ from finmart.llm.wordscan import Terms, find_keys, find_terms, keyed_texts, term
 from finmart.sources.scratch import keep, run_folder
 
 SAMPLE_PER_CLASS = 5000
-MODEL_ROWS = 50_000
 # A word counts by itself or, where it is not listed, by its longest listed beginning of so many letters.
 BEGINNINGS = (0, 7, 6, 5, 4)
-# Listed are words whose log-odds are this high, and this many standard errors above zero.
-LEAST_ODDS = 3.0
-LEAST_Z = 3.0
-PRIOR_COUNT = 1.0
+# The Dirichlet prior of a word is worth so many texts, and says what its beginning says.
+PRIOR_TEXTS = 10.0
+# Every word costs this much, so that scores of clean text drift down and only clearly toxic words lift them.
+DRIFT = 2.0
+# The sample is dealt to folds; a text is judged by what the other folds say when the model is calibrated.
+FOLDS = 3
 
 
 @dataclass
 class ToxicityModel:
     """Log-odds of listed words and beginnings by sorted hash, and what turns passages into a probability.
 
-    ``other`` is the log-odds of any unlisted word, ``scale`` and ``rate`` are the extreme-value parameters: a
-    clean text of n words is expected to hold ``n * rate * exp(-scale * s)`` passages scoring s or more.
+    ``scale`` and ``rate`` are the extreme-value parameters: a clean text of n words is expected to hold
+    ``n * rate * exp(-scale * s)`` passages scoring s or more.
     """
 
     keys: np.ndarray
     odds: np.ndarray
-    other: float
     scale: float = 1.0
     rate: float = 1.0
-    bias: float = 0.0
+    bias: float = -3.0
     slope: float = 1.0
 
 
@@ -59,28 +59,29 @@ def term_odds(terms: Terms, model: ToxicityModel) -> np.ndarray:
         at = find_keys(model.keys, keys)
         use = (at >= 0) & np.isnan(odds[some])
         odds[some[use]] = model.odds[at[use]]
-    return np.where(np.isnan(odds), model.other, odds)
+    return np.where(np.isnan(odds), 0, odds) - DRIFT
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal scoring runs ``(first, end, score)`` of a sequence, found in one pass.
+    """All maximal scoring runs ``(first, end, score)`` of a sequence, in time linear in its length.
 
-    Each holds more than any part of it, and none can be made larger by extending or joining it.
+    Each holds more than any part of it, and none can be made larger by extending or joining it. With every run
+    stands the last one before it that begins lower, so the search for a run to join never passes one twice.
     """
-    running = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []
+    running = np.concatenate(([0.0], np.cumsum(scores))).tolist()
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         first, low, high = i, running[i], running[i + 1]
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
             first, low = found[j][0], found[j][2]
             del found[j:]
-        found.append((first, i + 1, low, high))
-    return [(first, end, high - low) for first, end, low, high in found]
+        found.append((first, i + 1, low, high, j))
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 def scan_passages(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
@@ -107,44 +108,68 @@ def evidence(words: int, segments: list, model: ToxicityModel) -> tuple[float, l
     return float(sum(model.scale * s[2] - max(chance, -20.0) for s in kept)), kept
 
 
-def _word_model(sample: DataFrame, folder: str) -> ToxicityModel:
+def _word_counts(sample: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Texts per fold and class that have each word or beginning, and the texts per fold and class.
+
+    What a single text has is left to its beginning. The result is bounded by the sample.
+    """
+    columns = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("good", "bad")]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column("toxic").to_numpy()
+            group = 2 * batch.column("fold").to_numpy() + batch.column("toxic").to_numpy()
             for first, last, data, offsets in text_slices(batch.column("text")):
                 terms = find_terms(data, offsets)
                 owner = np.repeat(np.arange(first, last), terms.per_document)
-                every = [(keys, owner[some]) for some, keys in _features(terms)]
+                # From short to long, so that each feature knows the longest beginning below it.
+                below, every = np.zeros(len(owner), dtype=np.uint64), []
+                for level, (some, keys) in enumerate(reversed(list(_features(terms)))):
+                    every.append((keys, below[some].copy(), owner[some], np.full(len(some), level)))
+                    below[some] = keys
+                keys, parents, owner, level = (np.concatenate(x) for x in zip(*every))
                 # A text counts once for a word, however often it repeats it.
-                keys, owner = (np.concatenate(x) for x in zip(*every))
                 order = np.lexsort((owner, keys))
-                keys, owner = keys[order], owner[order]
-                once = np.ones(len(keys), dtype=bool)
-                once[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-                toxic = labels[owner[once]].astype(np.int64)
-                keys, at = np.unique(keys[once], return_inverse=True)
-                bad, total = np.bincount(at, toxic, len(keys)).astype(np.int64), np.bincount(at, minlength=len(keys))
-                # Key 0 has the sums.
+                once = order[np.r_[True, (np.diff(keys[order]) != 0) | (np.diff(owner[order]) != 0)]] if len(order) else order
+                found, at, inverse = np.unique(keys[once], return_index=True, return_inverse=True)
+                counts = np.zeros((len(found), 2 * FOLDS), dtype=np.int64)
+                np.add.at(counts, (inverse, group[owner[once]]), 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(keys.view(np.int64), 0)), pa.array(np.append(bad, toxic.sum())),
-                     pa.array(np.append(total - bad, len(toxic) - toxic.sum()))], names=["key", "bad", "good"])
-
-    counts = keep(sample.mapInArrow(count, "key long, bad long, good long").groupBy("key")
-                  .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), f"{folder}/counts")
-    sums = counts.where("key = 0").first()
-    n_bad, n_good = (sums["bad"], sums["good"]) if sums else (0, 0)
-    if not n_bad or not n_good:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    # A Dirichlet prior of one text per word: what few texts hold proves little.
-    odds = (F.log((F.col("bad") + PRIOR_COUNT) / n_bad) - F.log((F.col("good") + PRIOR_COUNT) / n_good))
-    z = odds / F.sqrt(1 / (F.col("bad") + PRIOR_COUNT) + 1 / (F.col("good") + PRIOR_COUNT))
-    listed = (counts.where("key <> 0").select("key", "bad", "good", odds.alias("odds"), z.alias("z"))
-              .where((F.col("z") >= LEAST_Z) & (F.col("odds") >= LEAST_ODDS)).orderBy(F.desc("z"), "key").limit(MODEL_ROWS).toArrow().to_pandas())
-    keys = listed["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    # Unlisted words are a little likelier in clean texts, which keeps the expected score of those negative.
-    other = min(-0.01, float(np.log1p(-min(0.9, listed["bad"].sum() / n_bad / len(BEGINNINGS)))))
-    return ToxicityModel(keys[order], listed["odds"].to_numpy()[order], other)
+                    [pa.array(found.view(np.int64)), pa.array(parents[once][at].view(np.int64)), pa.array(level[once][at]),
+                     *(pa.array(c) for c in counts.T)], names=["key", "parent", "level", *columns])
+
+    schema = "key long, parent long, level long, " + ", ".join(f"{c} long" for c in columns)
+    counts = sample.mapInArrow(count, schema).groupBy("key").agg(
+        F.min("parent").alias("parent"), F.min("level").alias("level"), *[F.sum(c).alias(c) for c in columns])
+    found = counts.where(" + ".join(columns) + " > 1").orderBy("key").toArrow()
+    totals = np.zeros(2 * FOLDS)
+    for r in sample.groupBy("fold", "toxic").count().collect():
+        totals[2 * r["fold"] + r["toxic"]] = r["count"]
+    return {c: found[c].to_numpy() for c in ("key", "parent", "level")} | {
+        "texts": np.stack([found[c].to_numpy() for c in columns], axis=1)}, totals
+
+
+def _word_model(counts: dict[str, np.ndarray], totals: np.ndarray, without: int | None = None) -> ToxicityModel:
+    """Log-odds of every word and beginning, leaving out one fold.
+
+    The prior of a word is a number of texts split as its beginning splits them, so a word that few texts
+    have says about what its beginning says, and a beginning that few have says nothing.
+    """
+    columns = [i for i in range(2 * FOLDS) if i // 2 != without]
+    good, bad = (counts["texts"][:, [i for i in columns if i % 2 == label]].sum(axis=1) for label in (0, 1))
+    n_good, n_bad = (totals[[i for i in columns if i % 2 == label]].sum() for label in (0, 1))
+    key = counts["key"].view(np.uint64)
+    order = np.argsort(key)
+    if not n_good or not n_bad:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
+    base = n_bad / (n_good + n_bad)
+    share = np.full(len(key), base)
+    for level in range(len(BEGINNINGS)):
+        own = np.flatnonzero(counts["level"] == level)
+        above = find_keys(key[order], counts["parent"][own].view(np.uint64))
+        prior = np.where(above >= 0, share[order[above]], base) if len(order) else base
+        share[own] = (bad[own] + PRIOR_TEXTS * prior) / (good[own] + bad[own] + PRIOR_TEXTS)
+    odds = np.log(share / (1 - share)) - np.log(base / (1 - base))
+    return ToxicityModel(key[order], odds[order])
 
 
 def _fit_chance(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -162,36 +187,40 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
                          label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Learn from up to about ``per_class`` labelled whole documents of each class.
 
-    The labels of the sample are few enough to reach every task. Exact copies count once. Two thirds of the texts
-    give the word list; the others, which it has not seen, show how far its passages can be trusted. Null labels
-    and texts are left out.
+    The labels of the sample are few enough to reach every task. Exact copies count once. Every text of the sample is
+    then scored by a model that has not seen it: clean ones show how high passages score by chance, and all of
+    them how far a score can be trusted. Null labels and texts are left out.
     """
     marks, shares = sample_per_label(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int")
                                                    .alias("toxic")).where("toxic in (0, 1)"), "toxic", per_class)
     folder = run_folder(docs.sparkSession, "toxicity")
     sample = keep(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
                   .join(F.broadcast(marks), "id").withColumn("hash", F.xxhash64("text"))
-                  .dropDuplicates(["hash", "toxic"]), f"{folder}/sample")
-    lists_words = F.pmod("hash", F.lit(3)) > 0
-    model = _word_model(sample.where(lists_words), folder)
+                  .dropDuplicates(["hash", "toxic"]).withColumn("fold", F.pmod("hash", F.lit(FOLDS)).cast("int")), f"{folder}/sample")
+    counts, totals = _word_counts(sample)
+    model = _word_model(counts, totals)
+    others = docs.sparkSession.sparkContext.broadcast([_word_model(counts, totals, fold) for fold in range(FOLDS)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, found = zip(*scan_passages(batch.column("text"), model)) if len(batch) else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(n, pa.int64()),
-                 pa.array([[s for _, _, s in x] for x in found], pa.list_(pa.float64()))], names=["toxic", "n", "found"])
+            for fold, other in enumerate(others.value):
+                own = batch.filter(pa.compute.equal(batch.column("fold"), fold))
+                n, found = zip(*scan_passages(own.column("text"), other)) if len(own) else ((), ())
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("toxic"), pa.array(n, pa.int64()),
+                     pa.array([[s for _, _, s in x] for x in found], pa.list_(pa.float64()))], names=["toxic", "n", "found"])
 
-    seen = sample.where(~lists_words).mapInArrow(scan, "toxic int, n long, found array<double>").toArrow().to_pydict()
+    seen = sample.mapInArrow(scan, "toxic int, n long, found array<double>").toArrow().to_pydict()
     clean = [i for i, t in enumerate(seen["toxic"]) if t == 0]
-    model.rate = (1 + sum(len(seen["found"][i]) for i in clean)) / (1 + sum(seen["n"][i] for i in clean))
+    chance = [s for i in clean for s in seen["found"][i]]
+    # Scores of chance passages fall off exponentially. One passage of score 1 is taken as seen.
+    model.scale = (1 + len(chance)) / (1 + sum(chance))
+    model.rate = (1 + len(chance)) / (1 + sum(seen["n"][i] for i in clean))
     if shares.keys() >= {0, 1}:
         x = np.array([np.log1p(evidence(n, [(0, 0, s) for s in found], model)[0])
                       for n, found in zip(seen["n"], seen["found"])])
         y = np.array(seen["toxic"], dtype=float)
         model.bias, model.slope = _fit_chance(x, y, np.array([1 / shares[t] for t in seen["toxic"]]))
-    else:
-        model.bias, model.slope = -3.0, 1.0
     return model
 
 

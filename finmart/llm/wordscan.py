@@ -7,8 +7,11 @@ hashed with array operations, so no Python loop touches single words.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -145,8 +148,29 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest and len(values) > rest else values[:0] if rest else values
 
 
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
+@cache
+def _letter_kinds() -> np.ndarray:
+    """For every code point 2 if it is a letter, 1 if it is a mark that letters can carry, else 0."""
+    kinds = {"L": 2, "M": 1}
+    return np.array([kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(sys.maxunicode + 1)], dtype=np.uint8)
+
+
+def _letter_bytes(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that every byte belongs to."""
+    kinds = _letter_kinds()
+    out = kinds[np.minimum(data, 127)]
+    lead = np.flatnonzero(data >= 0xC0)
+    first = data[lead]
+    more = 1 + (first >= 0xE0).astype(np.int8) + (first >= 0xF0)
+    code = (first & (0x3F >> more)).astype(np.int32)
+    for i in (1, 2, 3):
+        some = more >= i
+        code[some] = code[some] << 6 | (data[lead[some] + i] & 0x3F)
+    kind = kinds[code]
+    for i in range(4):
+        some = more >= i
+        out[lead[some] + i] = kind[some]
+    return out
 
 
 @dataclass
@@ -166,18 +190,17 @@ class Terms(Words):
 
 
 def find_terms(data: np.ndarray, offsets: np.ndarray) -> Terms:
-    """All runs of letters. A-Z and accented Latin capitals are folded; Latin and general punctuation separates."""
-    data = data.copy()
-    letters = _LETTER[data]
+    """All runs of letters of any script, with the marks on them. A-Z and accented Latin capitals are folded."""
+    data, kinds = data.copy(), _letter_bytes(data)
     data[(data >= 65) & (data < 91)] += 32
     after_c3 = np.flatnonzero(data[:-1] == 0xC3) + 1
     data[after_c3[(data[after_c3] < 0x9F) & (data[after_c3] != 0x97)]] += 32
-    signs = np.flatnonzero((data[:-1] == 0xC2) & (data[1:] < 0xC0))
-    letters[signs] = letters[signs + 1] = False
-    marks = np.flatnonzero((data[:-2] == 0xE2) & ((data[1:-1] == 0x80) | (data[1:-1] == 0x81)))
-    letters[marks] = letters[marks + 1] = letters[marks + 2] = False
-    found = find_words(np.where(letters, data, 32).astype(np.uint8), offsets)
-    return Terms(data, found.starts, found.ends, found.first, np.flatnonzero((data & 0xC0) != 0x80))
+    found = find_words(np.where(kinds > 0, data, 32).astype(np.uint8), offsets)
+    # Marks alone, as on emoji, make no word.
+    letters = np.concatenate(([0], np.cumsum(kinds == 2)))
+    real = letters[found.ends] > letters[found.starts]
+    starts, ends = found.starts[real], found.ends[real]
+    return Terms(data, starts, ends, np.searchsorted(starts, offsets), np.flatnonzero((data & 0xC0) != 0x80))
 
 
 def term_hashes(terms: Words, starts: np.ndarray, ends: np.ndarray, kind: int) -> np.ndarray:

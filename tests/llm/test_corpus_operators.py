@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -83,6 +84,14 @@ def test_fingerprints_follow_edits(docs, texts):
     assert found[3].near_next > 0.8 > 0.3 > found[25].near_next
 
 
+def test_fingerprints_of_texts_without_spaces_follow_insertions(spark):
+    rng = random.Random(1)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000))
+    found = collected(fingerprints.fingerprint_edits(spark.createDataFrame(
+        [(3, text), (2, "，" + text), (1, text[::-1])], "doc_id long, text string")))
+    assert found[3].near_next > 0.8 > 0.2 > found[2].near_next
+
+
 def test_fingerprint_rows_survive_missing_and_repeated_ids(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (None, "e f"), (3, "g h i"), (3, "g h i"), (3, None)],
                                  "doc_id long, text string")
@@ -112,6 +121,18 @@ def test_nearest_vectors_equal_sorting_all_scores(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_lists_are_read_until_no_outsider_can_qualify():
+    rng = np.random.default_rng(2)
+    # Most of the weight lies in the first dimensions.
+    rows = np.rint(rng.normal(size=(2000, 48)) * 400 * 0.7 ** np.arange(48))
+    ids = rng.permutation(2000)
+    q, r, score, read = topk.best_in_block(rows[:30], ids[:30], rows, ids, 5)
+    exact = rows[:30] @ rows.T
+    exact[np.arange(30), np.arange(30)] = -np.inf
+    assert np.array_equal(score.reshape(30, 5), -np.sort(-exact, axis=1)[:, :5]) and np.array_equal(exact[q, r], score)
+    assert read < 0.5
+
+
 def test_url_rules(spark):
     urls = {0: "https://Sub.Example.NET/en/x?q=1", 1: "http://example.net/EN/", 2: "http://a.org/fr/1#x", 3: None,
             4: "no scheme", 5: "http://example.net", 6: "http://badexample.com/de/", 7: "http://example.com/de/a.net/",
@@ -137,10 +158,19 @@ def test_language_of_held_out_words(spark):
     vocabulary = {"aa": "kato miro sela tuvi rano".split(), "bb": "bröd gått hjälp fjäll sjö".split()}
     rows = [(i, " ".join(rng.choices(vocabulary[lang], k=12)), lang) for i in range(80) for lang in [("aa", "bb")[i % 2]]]
     model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = spark.createDataFrame([(1, "KATO sela"), (2, "fjällsjö hjälpt"), (3, None), (4, "12 34 !"), (5, "mirosela")],
-                                  "doc_id long, text string")
-    assert {i: r.lang_pred for i, r in collected(language.identify_languages(asked, model)).items()} == {
-        1: "aa", 2: "bb", 3: "und", 4: "und", 5: "aa"}
+    signs = ["12 34 !", "€ × → 。。", "❤️ 🙂 👨‍👩‍👧", "१२३ ٤٥", "½ Ⅷ ①"]
+    asked = spark.createDataFrame([(1, "KATO sela"), (2, "fjällsjö hjälpt"), (3, None), (5, "mirosela"), (6, "€ kato 12"),
+                                   *enumerate(signs, 10)], "doc_id long, text string")
+    found = {i: r.lang_pred for i, r in collected(language.identify_languages(asked, model)).items()}
+    assert found == {1: "aa", 2: "bb", 3: "und", 5: "aa", 6: "aa"} | {i: "und" for i in range(10, 10 + len(signs))}
+
+
+def test_small_languages_keep_their_words(spark, monkeypatch):
+    monkeypatch.setattr(language, "ROWS_PER_LANGUAGE", 40)
+    rows = [(i, f"grand{i} tale{i} mot", "aa") for i in range(200)] + [(999, "zyx", "bb")]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "zyx"), (2, "mot")], "doc_id long, text string")
+    assert {i: r.lang_pred for i, r in collected(language.identify_languages(asked, model)).items()} == {1: "bb", 2: "aa"}
 
 
 def test_maximal_segments():
@@ -148,6 +178,21 @@ def test_maximal_segments():
     assert toxicity.maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def test_segments_take_linear_time():
+    scores = np.tile([1.0, -2.0, 3.0, -2.5], 250_000)
+    begin = time.perf_counter()
+    found = toxicity.maximal_segments(scores - np.arange(1_000_000) * 1e-9)
+    assert len(found) > 1000 and time.perf_counter() - begin < 10
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        scores = rng.integers(-4, 4, 12).astype(float)
+        found = toxicity.maximal_segments(scores)
+        # The best run of all is one of them, and so is the best on either side of it.
+        best = max((scores[i:j].sum() for i in range(12) for j in range(i + 1, 13)), default=0)
+        assert max((s for *_, s in found), default=0) == max(best, 0)
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+
+
 def test_toxic_passages_are_found(spark):
     rng = random.Random(4)
     # Made-up insults among neutral words.
@@ -208,6 +253,8 @@ def test_piece_ids_equal_the_model_and_decode_back():
     found = ours.encode(ODD_TEXTS)
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == theirs.encode(ODD_TEXTS)
     assert [ours.decode(x) for x in found] == ODD_TEXTS
+    cut = ours.encode(["a 🧿"])[0][:-4]
+    assert ours.decode(cut).startswith("a ") and ours.decode(cut).endswith("\ufffd")
 
 
 def test_empty_tables(spark):
