@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in stages that each build on what the one before kept."""
+"""From raw documents to packed training sequences, in stages that each build on what the one before kept.
+
+Null and empty texts have no language, so the first stage drops them. Repeated rows stay together: each stage decides by
+id and text. An empty table passes through all stages, and extra columns stay until the last one.
+"""
 
 from __future__ import annotations
 
@@ -41,8 +45,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2048."""
-    return queries.pack_documents(docs, queries.tokenizer_path("byte_bpe_50k.json"))
+    """Place the tokens of all documents in sequences of 2048; ``ids`` holds them, to be read by sequence and offset."""
+    return queries.pack_documents(docs, queries.tokenizer_path("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
