@@ -41,14 +41,6 @@ def minutes_between(start, end) -> Column:
     return micros.cast("double") / F.lit(60_000_000.0)
 
 
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
-
-
 def add_months(d: dt.date, months: int) -> dt.date:
     """Calendar month shift that clamps the day, like SQL ``add_months``."""
     y, m = divmod(d.month - 1 + months, 12)

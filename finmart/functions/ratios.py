@@ -31,8 +31,3 @@ def ratio(num, den) -> Column:
 def millions(c) -> Column:
     """A decimal sum shown in millions, as double (divided in double so no digits are cut)."""
     return _c(c).cast("double") / F.lit(1_000_000.0)
-
-
-def round_half_up(c, places: int, dtype: str) -> Column:
-    """Round a decimal half away from zero and fix its type."""
-    return F.round(_c(c), places).cast(dtype)

@@ -54,10 +54,6 @@ def major_units(c) -> Column:
     return (c.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
 
 
-def to_total(c) -> Column:
-    return _c(c).cast(TOTAL)
-
-
 def zero_total(c) -> Column:
     """A sum as decimal(38,2) with NULL as 0, for KPI cells that show 0."""
     return F.coalesce(_c(c).cast(TOTAL), F.lit(0).cast(TOTAL))

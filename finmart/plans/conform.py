@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.functions.values import money, money_text, parse_timestamp, token_to_null
+from finmart.functions.values import money_text, parse_timestamp
 from finmart.operators.classify import DEFAULT_RULES, category_expr
 from finmart.operators.dedup import keep_last, latest_version
 
@@ -74,12 +74,3 @@ def settled(bank: DataFrame) -> DataFrame:
 
 def procurement_customer_id():
     return F.coalesce(F.col("customerId"), F.col("business"))
-
-
-def delivery_order_money(prefix: str = "") -> list:
-    return [
-        money("subtotal").alias(prefix + "subtotal"),
-        money("deliveryFee").alias(prefix + "delivery_fee"),
-        money("serviceCharge").alias(prefix + "service_charge"),
-        money("discount").alias(prefix + "discount"),
-    ]

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finmart.functions.ratios import pct_change
-
 ALL_TIME_START = dt.date(2020, 1, 1)
 
 
@@ -69,30 +66,3 @@ def in_period(df: DataFrame, date_col: str, p: Period) -> DataFrame:
 def in_either(df: DataFrame, date_col: str, p: Period) -> DataFrame:
     """Rows of the period or of its previous period, as one range."""
     return in_period(df, date_col, Period(p.previous().start, p.end))
-
-
-def compare_periods(df: DataFrame, date_col: str, measures: dict[str, tuple[str, Column]], p: Period,
-                    by: Sequence[str] = ()) -> DataFrame:
-    """Current value, previous value and % change of each measure in one scan.
-
-    ``measures`` maps an output name to ``(kind, column)`` where kind is 'sum',
-    'count' or 'count_distinct'. Outputs are ``name``, ``prev_name`` and
-    ``name_change_pct``.
-    """
-    cur, prev = p.contains(F.col(date_col)), p.previous().contains(F.col(date_col))
-    aggs = []
-    for name, (kind, col) in measures.items():
-        for label, cond in ((name, cur), (f"prev_{name}", prev)):
-            if kind == "sum":
-                aggs.append(F.sum(F.when(cond, col)).alias(label))
-            elif kind == "count":
-                aggs.append(F.count(F.when(cond, col)).alias(label))
-            elif kind == "count_distinct":
-                aggs.append(F.count_distinct(F.when(cond, col)).alias(label))
-            else:
-                raise ValueError(kind)
-    grouped = in_either(df, date_col, p)
-    out = grouped.groupBy(*by).agg(*aggs) if by else grouped.agg(*aggs)
-    for name in measures:
-        out = out.withColumn(f"{name}_change_pct", pct_change(F.col(name), F.col(f"prev_{name}")))
-    return out
