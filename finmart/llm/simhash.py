@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.llm.components import connected_components
@@ -16,7 +16,7 @@ from finmart.llm.wordscan import compact_words, find_words, text_slices
 from finmart.sources.scratch import keep, run_folder
 
 SEED = 42
-# A tile holds at most this many fingerprints; smaller tables are cut into about TILES tiles.
+# A tile part holds about this many fingerprints; smaller tables are cut into some TILES tiles.
 TILE_ROWS = 1 << 18
 TILES = 64
 BLOCK = 256
@@ -116,42 +116,91 @@ def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     return label
 
 
-def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
+def cut_tiles(cells: np.ndarray, rows: np.ndarray, tile_rows: int) -> np.ndarray:
+    """Tile number of every cell, a cell being four bit counts and ``rows`` its number of fingerprints.
+
+    Cells are halved along their longest side until a tile has at most ``tile_rows`` fingerprints or is a single cell.
+    """
+    tile, waiting, n = np.zeros(len(cells), dtype=np.int64), [np.arange(len(cells))] * (len(cells) > 0), 0
+    while waiting:
+        own = waiting.pop()
+        if len(own) == 1 or rows[own].sum() <= tile_rows:
+            tile[own], n = n, n + 1
+            continue
+        side = np.ptp(cells[own], axis=0).argmax()
+        own = own[np.argsort(cells[own, side], kind="stable")]
+        steps = np.flatnonzero(np.diff(cells[own, side])) + 1
+        before = np.cumsum(rows[own])
+        middle = steps[np.abs(2 * before[steps - 1] - before[-1]).argmin()]
+        waiting += [own[:middle], own[middle:]]
+    return tile
+
+
+def tile_pairs(spark: SparkSession, low: np.ndarray, high: np.ndarray, parts: np.ndarray, radius: int) -> DataFrame:
+    """``(a, part_a, b, part_b)``: all parts of tiles whose bit counts differ by no more than ``radius``, each pair once.
+
+    ``low`` and ``high`` hold the least and greatest bit counts of a tile. A part is also paired with itself.
+    """
+    def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for a in batch["id"]:
+                gap = np.maximum(0, np.maximum(low[a:] - high[a], low[a] - high[a:])).sum(axis=1)
+                b = a + np.flatnonzero(gap <= radius)
+                yield pd.DataFrame({"a": a, "b": b, "parts_a": parts[a], "parts_b": parts[b]})
+
+    return (spark.range(len(parts)).mapInPandas(partners, "a long, b long, parts_a long, parts_b long")
+            .select("a", "b", "parts_b", F.explode(F.sequence(F.lit(0), F.col("parts_a") - 1)).alias("part_a"))
+            .withColumn("part_b", F.explode(F.sequence(F.when(F.col("a") == F.col("b"), F.col("part_a")).otherwise(0),
+                                                       F.col("parts_b") - 1)))
+            .select("a", "part_a", "b", "part_b"))
+
+
+def link_fingerprints(prints: DataFrame, radius: int = 3, tile_rows: int | None = None) -> DataFrame:
     """Links ``(a, b)`` between ids that connect all fingerprints within ``radius`` bits of each other.
 
-    ``prints`` has one row ``(fingerprint, id)`` per distinct fingerprint. They are dealt into tiles by their
-    count of set bits, and each pair of tiles that can hold a link is compared exactly in one task.
+    ``prints`` has one row ``(fingerprint, id)`` per distinct fingerprint. They are dealt into tiles by the count of
+    set bits in each quarter, and each pair of tiles that can hold a link is compared exactly in one task. Fingerprints
+    with the same four counts that are too many for a tile are cut into parts by hash.
     """
     spark = prints.sparkSession
-    ones = F.bit_count("fingerprint")
-    # At most 65 rows reach the driver, whatever the size of the table.
-    counts = {r["ones"]: r["count"] for r in prints.groupBy(ones.alias("ones")).count().collect()}
-    tile_rows = min(TILE_ROWS, max(BLOCK, -(-sum(counts.values()) // TILES)))
-    tiles = [(p, s) for p in sorted(counts) for s in range(-(-counts[p] // tile_rows))]
-    pairs, roles = 0, []
-    for a, (p, s) in enumerate(tiles):
-        for q, t in tiles[a:]:
-            if q - p <= radius:
-                roles += [(p, s, pairs, 0), (q, t, pairs, 1)]
-                pairs += 1
-    splits = F.create_map(*[F.lit(x) for p in counts for x in (p, -(-counts[p] // tile_rows))] or [F.lit(0), F.lit(1)])
-    dealt = (prints.withColumn("ones", ones)
-             .withColumn("part", F.pmod(F.xxhash64("fingerprint"), splits[F.col("ones")]).cast("int"))
-             .join(spark.createDataFrame(roles, "ones int, part int, pair int, side int"), ["ones", "part"])
-             .select("pair", "side", "fingerprint", "id"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("side", kind="stable")
-        cut = int((rows["side"] == 0).sum())
-        prints, ids = rows["fingerprint"].to_numpy(), rows["id"].to_numpy()
-        if cut in (0, len(rows)):
-            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-        label = tile_links(prints[:cut], prints[cut:], radius)
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        linked = linked[ids[linked] != ids[label[linked]]]
+    cell = sum(F.bit_count(F.shiftright("fingerprint", 16 * q).bitwiseAND(0xFFFF)) * 17 ** q for q in range(4))
+    prints = prints.select("fingerprint", "id", cell.alias("cell"))
+    # At most 17^4 rows reach the driver, whatever the size of the table.
+    counts = prints.groupBy("cell").agg(F.count("*").alias("rows")).orderBy("cell").toPandas()
+    codes, rows = counts["cell"].to_numpy(dtype=np.int64), counts["rows"].to_numpy(dtype=np.int64)
+    tile_rows = tile_rows or min(TILE_ROWS, max(BLOCK, -(-int(rows.sum()) // TILES)))
+    cells = np.stack([codes // 17 ** q % 17 for q in range(4)], axis=1)
+    tile = cut_tiles(cells, rows, tile_rows)
+    order = np.argsort(tile, kind="stable")
+    heads = np.flatnonzero(np.diff(tile[order], prepend=-1))
+    low, high, total = (f.reduceat(x[order], heads) if len(heads) else x for f, x in (
+        (np.minimum, cells), (np.maximum, cells), (np.add, rows)))
+    parts = -(-total // tile_rows)
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        data = rows[["fingerprint", "id"]].to_numpy(dtype=np.int64).T.tobytes()
+        return pd.DataFrame({"tile": [key[0]], "part": [key[1]], "data": [data]})
+
+    def compare(key: tuple, sides: pd.DataFrame) -> pd.DataFrame:
+        if len(sides) < 2:  # the hash gave the other part nothing
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        (left, ids), (right, more) = (np.frombuffer(x, dtype=np.int64).reshape(2, -1)
+                                      for x in sides.sort_values("side")["data"])
+        ids, label = np.concatenate((ids, more)), tile_links(left, right, radius)
+        linked = np.flatnonzero(ids != ids[label])
         return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
 
-    return dealt.groupBy("pair").applyInPandas(compare, "a long, b long")
+    places = spark.createDataFrame(pd.DataFrame({"cell": codes, "tile": tile, "parts": parts[tile]}),
+                                   "cell long, tile long, parts long")
+    tiles = (prints.join(places, "cell")
+             .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
+             .groupBy("tile", "part").applyInPandas(pack, "tile long, part long, data binary"))
+    pair = ["a", "part_a", "b", "part_b"]
+    sides = tile_pairs(spark, low, high, parts, radius).select(*pair, F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("a").alias("tile"), F.col("part_a").alias("part")),
+        F.struct(F.lit(1).alias("side"), F.col("b").alias("tile"), F.col("part_b").alias("part")))).alias("at"))
+    return (sides.select(*pair, "at.*").join(tiles, ["tile", "part"])
+            .groupBy(*pair).applyInPandas(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id",

@@ -9,8 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from finmart.llm import (byte_tokens, fingerprints, language, packing, passages, piece_tokens, queries, sharding, simhash,
-                         topk, toxicity, url_filter)
+from finmart.llm import (byte_tokens, components, fingerprints, language, packing, passages, piece_tokens, queries, sharding,
+                         simhash, topk, toxicity, url_filter)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, score string, row int"
@@ -60,6 +60,23 @@ def test_near_duplicates_equal_comparing_all_pairs(docs, texts):
         i: (prints[i], root[i]) for i in texts}
 
 
+@pytest.mark.parametrize("tile_rows", [None, 40])
+def test_links_connect_all_near_fingerprints_across_tiles(spark, tile_rows):
+    rng = np.random.default_rng(5)
+    prints = rng.integers(-2 ** 63, 2 ** 63 - 1, 500)
+    for flips in range(1, 5):
+        prints = np.r_[prints, prints[flips * 20:flips * 20 + 20] ^ np.int64((1 << flips) - 1 << 14)]
+    # Many fingerprints with the same bit counts have to be cut into parts.
+    prints = np.unique(np.r_[prints, 0, -1, [1 << a | 1 << b for a in range(16) for b in range(a)]])
+    bits = np.bitwise_count(prints.view(np.uint64)[:, None] ^ prints.view(np.uint64))
+    root = np.arange(len(prints))
+    while not np.array_equal(root, lower := np.where(bits <= 3, root, len(prints)).min(axis=1)):
+        root = lower
+    rows = spark.createDataFrame([(int(x), i) for i, x in enumerate(prints)], "fingerprint long, id long")
+    found = components.connected_components(simhash.link_fingerprints(rows, 3, tile_rows)).collect()
+    assert {r.node: r.root for r in found} == {i: r for i, r in enumerate(root.tolist()) if i != r}
+
+
 def test_repeated_passages_equal_a_lookup_of_every_window(docs, texts):
     first, split = {}, {i: WORD.findall(t or "") for i, t in texts.items()}
     for i in sorted(split):
@@ -98,6 +115,19 @@ def test_fingerprint_rows_survive_missing_and_repeated_ids(spark):
     assert fingerprints.fingerprint_edits(rows).count() == 5
 
 
+def test_many_partitions_do_not_slow_the_plan_of_fingerprints(spark, docs):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2000)
+    try:
+        many = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"))
+        started = time.time()
+        plan = fingerprints.with_next_text(many, "doc_id", "text")
+        plan._jdf.queryExecution().executedPlan()
+        assert time.time() - started < 5
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_shards_keep_the_limit(spark):
     rows = spark.createDataFrame([(i // 2 if i < 400 else 7, "x" * (i % 90)) for i in range(900)] + [
         (None, "y" * 5000), (1, None)], "doc_id long, text string")
