@@ -61,6 +61,12 @@ def _joined(digits: Column, offset: int = 0) -> Column:
                                     lambda j: F.coalesce(digits[j], F.lit(NOTHING))), "")
 
 
+def _constant(numbers: list, kind: str) -> Column:
+    """An array of numbers as one value of the plan; an expression for each number would take long to prepare."""
+    texts = F.split(F.lit(",".join(map(str, numbers))), ",") if numbers else F.array()
+    return texts.cast(f"array<{kind}>")
+
+
 def with_next_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every text beside the text of the next smaller id; the last is followed by the first.
 
@@ -71,13 +77,11 @@ def with_next_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # K-mers take some twenty times the room of their text, so these tasks are smaller than most.
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = 8 * tasks
-    shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges))
-    bounds, top = docs.select(F.expr(f"percentile_approx({id_col}, array({shares}), {20 * ranges})"),
-                              F.max(id_col)).first()
+    bounds, top = docs.select(F.percentile_approx(id_col, _constant([i / ranges for i in range(1, ranges)], "double"),
+                                                  20 * ranges), F.max(id_col)).first()
     bounds = sorted(set(bounds or []) - {top})
     step = max(1, int(len(bounds) ** 0.5))
-    every, some = (F.expr(f"cast(array({', '.join(map(str, x))}) as array<bigint>)")
-                   for x in (bounds, bounds[step - 1::step]))
+    every, some = (_constant(x, "bigint") for x in (bounds, bounds[step - 1::step]))
     near = F.size(F.filter(some, lambda b: b < F.col("id"))) * step
     place = near + F.size(F.filter(F.slice(every, near + 1, F.lit(step)), lambda b: b < F.col("id")))
     follows = F.when(F.col("id").eqNullSafe(F.lit(top)), 0).when(F.get(every, "range") == F.col("id"),
