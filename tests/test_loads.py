@@ -8,13 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from finmart.jobs.streams import stream_cash_position
+from finmart.jobs.loads import load_bank_transactions
+from finmart.jobs.streams import stream_bank_transactions, stream_cash_position
 from finmart.operators.classify import is_salary_payment
 from finmart.operators.incremental import evolve_schema, replace_key_groups
 from finmart.plans import loads
 from finmart.plans.procurement import customer_credit
 from finmart.plans.runner import run_load
-from finmart.sources.landed import LANDED_SCHEMAS
+from finmart.sources.landed import LANDED_SCHEMAS, read_landed
 from finmart.sources.tables import VersionedTable, export_csv, read_csv
 
 RUN_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -88,6 +89,20 @@ def test_cash_position_after_a_stop_between_its_two_tables(spark, tmp_path, monk
     assert run() == {("2025-03-09", Decimal("100.00"))}
 
 
+@pytest.fixture
+def split_feeds(spark, sf001, tmp_path):
+    """A folder whose feeds are folders of three files each."""
+    for name in ("bank_transactions", "delivery_orders"):
+        read_landed(spark, sf001, name).limit(300).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_bank_stream_reads_a_table_of_several_files(spark, split_feeds):
+    found, want = (job(spark, split_feeds).select("id", "amount", "status", "initiated_at")
+                   for job in (stream_bank_transactions, load_bank_transactions))
+    assert want.count() == found.count() > 0 and not found.exceptAll(want).count()
+
+
 def test_salaries_are_not_loans_or_costs(spark):
     texts = {"march salary for Ada": True, "TRF/12/SALARY MAY STAFF/ADA": True, "salaries june": True,
              "loan to be deducted from may salary ada": False, "bike repair, from his june salary": False,
