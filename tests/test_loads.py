@@ -12,7 +12,7 @@ from finmart.jobs.loads import load_bank_transactions
 from finmart.jobs.streams import stream_bank_transactions, stream_cash_position
 from finmart.operators.classify import is_salary_payment
 from finmart.operators.incremental import evolve_schema, replace_key_groups
-from finmart.plans import loads
+from finmart.plans import loads, runner
 from finmart.plans.procurement import customer_credit
 from finmart.plans.runner import run_load
 from finmart.sources.landed import LANDED_SCHEMAS, read_landed
@@ -103,6 +103,15 @@ def test_bank_stream_reads_a_table_of_several_files(spark, split_feeds):
     assert want.count() == found.count() > 0 and not found.exceptAll(want).count()
 
 
+def test_first_load_writes_its_rows_only_to_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "keep", lambda *_: pytest.fail("the batch was written on its own"))
+    table, spec = VersionedTable(spark, str(tmp_path / "bank")), loads.BANK_TRANSACTIONS
+    rows = spark.createDataFrame([bank_row(1, 1, "pending"), bank_row(1, 1), bank_row(2, 3)], BANK)
+    months, batch = runner.merge_into(table, spec, spec.prepare(rows))
+    assert months == {"2025-01", "2025-03"}
+    assert {(r.id, r.status) for r in batch.collect()} == {("1", "successful"), ("2", "successful")}
+
+
 def test_salaries_are_not_loans_or_costs(spark):
     texts = {"march salary for Ada": True, "TRF/12/SALARY MAY STAFF/ADA": True, "salaries june": True,
              "loan to be deducted from may salary ada": False, "bike repair, from his june salary": False,
