@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from finmart.jobs.delivery import fact_order_timeline
+from finmart.jobs.inputs import KeptInputs
 from finmart.jobs.loads import load_bank_transactions
 from finmart.jobs.streams import stream_bank_transactions, stream_cash_position
 from finmart.operators.classify import is_salary_payment
@@ -112,6 +114,14 @@ def test_first_load_writes_its_rows_only_to_the_table(spark, tmp_path, monkeypat
     assert {(r.id, r.status) for r in batch.collect()} == {("1", "successful"), ("2", "successful")}
 
 
+def test_kept_orders_are_not_compared_again_for_every_mart(spark, sf001):
+    kept, landed = (fact_order_timeline(spark, source).select("order_id", "status", "updated_at")
+                    for source in (KeptInputs(spark, sf001), sf001))
+    windows = [df._jdf.queryExecution().optimizedPlan().toString().count("Window [") for df in (kept, landed)]
+    assert windows[0] < windows[1]
+    assert kept.count() == landed.count() > 0 and not kept.exceptAll(landed).count()
+
+
 def test_salaries_are_not_loans_or_costs(spark):
     texts = {"march salary for Ada": True, "TRF/12/SALARY MAY STAFF/ADA": True, "salaries june": True,
              "loan to be deducted from may salary ada": False, "bike repair, from his june salary": False,
