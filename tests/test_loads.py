@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.jobs.delivery import fact_order_timeline
+from finmart.jobs.finance import fact_cash_position
 from finmart.jobs.inputs import KeptInputs
 from finmart.jobs.loads import load_bank_transactions
 from finmart.jobs.streams import stream_bank_transactions, stream_cash_position
@@ -105,6 +106,12 @@ def test_bank_stream_reads_a_table_of_several_files(spark, split_feeds):
     assert want.count() == found.count() > 0 and not found.exceptAll(want).count()
 
 
+def test_cash_stream_reads_a_table_of_several_files(spark, split_feeds):
+    found, want = ({r.position_date: (r.net, r.txn_count) for r in job(spark, split_feeds).collect()}
+                   for job in (stream_cash_position, fact_cash_position))
+    assert found == want and want
+
+
 def test_first_load_writes_its_rows_only_to_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "keep", lambda *_: pytest.fail("the batch was written on its own"))
     table, spec = VersionedTable(spark, str(tmp_path / "bank")), loads.BANK_TRANSACTIONS
