@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from finmart.jobs.delivery import fact_order_timeline
 from finmart.jobs.finance import fact_cash_position
 from finmart.jobs.inputs import KeptInputs
-from finmart.jobs.loads import load_bank_transactions
-from finmart.jobs.streams import stream_bank_transactions, stream_cash_position
+from finmart.jobs.loads import load_bank_transactions, load_delivery_orders
+from finmart.jobs.streams import stream_bank_transactions, stream_cash_position, stream_delivery_orders
 from finmart.operators.classify import is_salary_payment
 from finmart.operators.incremental import evolve_schema, replace_key_groups
 from finmart.plans import loads, runner
@@ -112,6 +112,11 @@ def test_cash_stream_reads_a_table_of_several_files(spark, split_feeds):
     assert found == want and want
 
 
+def test_order_stream_reads_a_table_of_several_files(spark, split_feeds):
+    found, want = (job(spark, split_feeds).select("id", "updated_at") for job in (stream_delivery_orders, load_delivery_orders))
+    assert want.count() == found.count() > 0 and not found.exceptAll(want).count()
+
+
 def test_first_load_writes_its_rows_only_to_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "keep", lambda *_: pytest.fail("the batch was written on its own"))
     table, spec = VersionedTable(spark, str(tmp_path / "bank")), loads.BANK_TRANSACTIONS
