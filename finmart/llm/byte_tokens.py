@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,16 @@ class ByteTokenizer:
         ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items()
                  if token not in self.special}
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.whole = Tokenizer.from_str(definition)
+        self.definition = definition
         self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.cache: dict[str, bytes] = {}
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """Only texts with special tokens need it, and it takes memory in every task."""
+        return Tokenizer.from_str(self.definition)
+
     def _ids(self, text: str) -> bytes:
         return np.array(self.words.encode_ordinary(text), dtype="<u4").tobytes()
 
