@@ -12,6 +12,7 @@ from finmart.jobs.delivery import fact_order_timeline
 from finmart.jobs.finance import fact_cash_position
 from finmart.jobs.inputs import KeptInputs
 from finmart.jobs.loads import load_bank_transactions, load_delivery_orders
+from finmart.jobs.refresh import Warehouse
 from finmart.jobs.streams import stream_bank_transactions, stream_cash_position, stream_delivery_orders
 from finmart.operators.classify import is_salary_payment
 from finmart.operators.incremental import evolve_schema, replace_key_groups
@@ -126,6 +127,14 @@ def test_first_load_writes_its_rows_only_to_the_table(spark, tmp_path, monkeypat
     assert {(r.id, r.status) for r in batch.collect()} == {("1", "successful"), ("2", "successful")}
 
 
+def test_first_night_takes_documents_without_a_join(spark, tmp_path):
+    day = dt.datetime(2025, 3, 1)
+    rows = spark.createDataFrame([("c1", "Soups", None, None, day, day)], LANDED_SCHEMAS["menu_categories"])
+    _, current, came = Warehouse(spark, str(tmp_path))._take("menu_categories", rows)
+    assert "Join" not in current._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.name for r in current.collect()] == ["Soups"] and came == 1
+
+
 def test_kept_orders_are_not_compared_again_for_every_mart(spark, sf001):
     kept, landed = (fact_order_timeline(spark, source).select("order_id", "status", "updated_at")
                     for source in (KeptInputs(spark, sf001), sf001))
