@@ -118,6 +118,25 @@ def test_order_stream_reads_a_table_of_several_files(spark, split_feeds):
     assert want.count() == found.count() > 0 and not found.exceptAll(want).count()
 
 
+@pytest.fixture(params=["no rows", "no files"])
+def empty_feeds(request, spark, tmp_path):
+    """A folder whose feeds hold nothing yet."""
+    for name in ("bank_transactions", "delivery_orders"):
+        if request.param == "no files":
+            (tmp_path / f"{name}.parquet").mkdir()
+        else:
+            spark.createDataFrame([], LANDED_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_cash_stream_before_anything_landed(spark, empty_feeds, tmp_path):
+    root = str(tmp_path / "run")
+    assert stream_cash_position(spark, empty_feeds, root).count() == 0
+    assert stream_bank_transactions(spark, empty_feeds).count() == 0
+    spark.createDataFrame([bank_row(1, 3)], BANK).write.mode("append").parquet(f"{empty_feeds}/bank_transactions.parquet")
+    assert [r.inflow for r in stream_cash_position(spark, empty_feeds, root).collect()] == [Decimal("10.00")]
+
+
 def test_first_load_writes_its_rows_only_to_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "keep", lambda *_: pytest.fail("the batch was written on its own"))
     table, spec = VersionedTable(spark, str(tmp_path / "bank")), loads.BANK_TRANSACTIONS
