@@ -6,6 +6,7 @@ import shutil
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from finmart.jobs.delivery import fact_order_timeline
@@ -137,6 +138,16 @@ def test_cash_stream_before_anything_landed(spark, empty_feeds, tmp_path):
     assert [r.inflow for r in stream_cash_position(spark, empty_feeds, root).collect()] == [Decimal("10.00")]
 
 
+def test_order_stream_before_anything_landed(spark, empty_feeds):
+    found = stream_delivery_orders(spark, empty_feeds)
+    assert found.count() == 0 and "updated_at" in found.columns
+
+
+def test_order_stream_without_its_table_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_delivery_orders(spark, str(tmp_path))
+
+
 def test_first_load_writes_its_rows_only_to_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "keep", lambda *_: pytest.fail("the batch was written on its own"))
     table, spec = VersionedTable(spark, str(tmp_path / "bank")), loads.BANK_TRANSACTIONS
